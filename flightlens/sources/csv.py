@@ -27,6 +27,7 @@ FLIGHT_COLUMNS = {
     "DepTime": "double",
 }
 
+
 FLAG_COLUMNS = ("Cancelled", "Diverted")
 
 
