@@ -27,7 +27,7 @@ def read_flight_lines(spark: SparkSession, path: str) -> DataFrame:
     separator of ``\\n`` keeps a trailing carriage return inside the line, as
     the flight file's defective lines require.
     """
-    return spark.read.option("lineSep", "\n").text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def parse_flight_lines(lines: DataFrame, line_col: str = LINE) -> DataFrame:
