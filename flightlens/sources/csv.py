@@ -30,6 +30,11 @@ FLIGHT_COLUMNS = {
 
 FLAG_COLUMNS = ("Cancelled", "Diverted")
 
+# Spark reads a field equal to ``nullValue`` as NULL, and a quoted empty field
+# equals the default ``""``. A NUL character never occurs in flight text, so
+# with it as the marker only unquoted empty fields read as NULL.
+NULL_MARKER = "\u0000"
+
 
 def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
     """All columns of CSV file(s) with a header, as text.
@@ -44,7 +49,9 @@ def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
-        .option("nullValue", None)
+        .option("nullValue", NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
