@@ -21,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Text with white space removed from both ends (NULL stays NULL)."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 def flag_is_true(c: Column | str) -> Column:
     """Non-NULL boolean: the flag reads as true."""
