@@ -23,15 +23,29 @@ def trim_space(c: Column | str) -> Column:
     """Text with white space removed from both ends (NULL stays NULL)."""
     return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
+def _word_or_number(c: Column | str, word: str, number: float) -> Column:
+    """Trimmed text equals ``word`` (any case) or reads as ``number``.
+
+    The spellings ``true`` and ``false`` are settled without the numeric cast,
+    which is the costly part for non-numeric text; only other text is parsed.
+    """
+    t = trim_space(c)
+    low = F.lower(t)
+    return F.coalesce(
+        F.when(low.isin("true", "false"), low == F.lit(word)).otherwise(t.try_cast("double") == F.lit(number)),
+        F.lit(False),
+    )
+
+
 def flag_is_true(c: Column | str) -> Column:
     """Non-NULL boolean: the flag reads as true."""
-    t = trim_space(c)
-    return F.coalesce((F.lower(t) == F.lit("true")) | (t.try_cast("double") == F.lit(1.0)), F.lit(False))
+    return _word_or_number(c, "true", 1.0)
+
 
 def flag_is_false(c: Column | str) -> Column:
     """Non-NULL boolean: the flag reads as false."""
-    t = trim_space(c)
-    return F.coalesce((F.lower(t) == F.lit("false")) | (t.try_cast("double") == F.lit(0.0)), F.lit(False))
+    return _word_or_number(c, "false", 0.0)
+
 
 def flag_reading(c: Column | str) -> Column:
     """'true', 'false', 'null' (NULL or blank) or 'invalid'."""

@@ -42,7 +42,7 @@ def airline_groups(
     """
     return (
         flights.groupBy(*keys)
-        .agg(F.array_sort(F.collect_set(item)).alias(out))
+        .agg(F.sort_array(F.collect_set(item)).alias(out))
         .withColumn(f"{out[:-1]}_count" if out.endswith("s") else f"{out}_count", F.size(out))
     )
 

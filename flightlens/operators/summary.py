@@ -53,17 +53,23 @@ def summary_answers(
     dest_city: str = ROUTE_DEST,
 ) -> DataFrame:
     """One row with the five answers as typed values, from a single scan."""
-    jan = in_days("FlightDate", *month_bounds(*first_month)) & flag_is_true("Cancelled")
-    nov = in_days("FlightDate", *month_bounds(*second_month)) & flag_is_true("Cancelled")
-    div = in_days("FlightDate", *diverted_days) & flag_is_true("Diverted")
-    route = route_filter(origin_city, dest_city) & F.col("AirTime").isNotNull()
-    per_airline = flights.groupBy(F.col("Airline").alias("a")).agg(
-        F.count_if(jan).alias("jan"),
-        F.count_if(nov).alias("nov"),
-        F.count_if(div).alias("div"),
-        F.sum(F.when(route, F.col("AirTime"))).alias("air_sum"),
-        F.count_if(route).alias("air_n"),
-        F.collect_set(F.when(F.col("DepTime").isNull(), F.col("FlightDate"))).alias("dates"),
+    cancelled = flag_is_true("Cancelled")
+    rows = flights.select(
+        F.col("Airline").alias("a"),
+        (in_days("FlightDate", *month_bounds(*first_month)) & cancelled).alias("jan"),
+        (in_days("FlightDate", *month_bounds(*second_month)) & cancelled).alias("nov"),
+        (in_days("FlightDate", *diverted_days) & flag_is_true("Diverted")).alias("div"),
+        F.when(route_filter(origin_city, dest_city) & F.col("AirTime").isNotNull(), F.col("AirTime")).alias("air"),
+        (route_filter(origin_city, dest_city) & F.col("AirTime").isNotNull()).alias("on_route"),
+        F.when(F.col("DepTime").isNull(), F.col("FlightDate")).alias("missing_date"),
+    )
+    per_airline = rows.groupBy("a").agg(
+        F.count_if("jan").alias("jan"),
+        F.count_if("nov").alias("nov"),
+        F.count_if("div").alias("div"),
+        F.sum("air").alias("air_sum"),
+        F.count_if("on_route").alias("air_n"),
+        F.collect_set("missing_date").alias("dates"),
     )
     g = per_airline.agg(
         F.max("jan").alias("jan_n"),
