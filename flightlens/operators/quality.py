@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -57,42 +58,33 @@ def late_rows_by_load_day(flights: DataFrame, late_after_days: int = 7) -> DataF
     )
 
 
+def _column_profile(table: DataFrame, name: str, kind: str) -> DataFrame:
+    c = F.col(name)
+    per_value = table.groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+    v = F.col("v")
+    blank = F.coalesce(trim_space(v) == F.lit(""), F.lit(False)) if kind == "string" else F.lit(False)
+    nan = F.coalesce(F.isnan(v), F.lit(False)) if kind in ("double", "float") else F.lit(False)
+    return per_value.agg(
+        F.lit(name).alias("column_name"),
+        F.sum("cnt").cast("long").alias("total"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce(F.sum(F.when(blank, F.col("cnt"))), F.lit(0)).cast("long").alias("blanks"),
+        F.coalesce(F.sum(F.when(nan, F.col("cnt"))), F.lit(0)).cast("long").alias("nans"),
+        F.count(v).cast("long").alias("distinct_values"),
+    )
+
+
 def null_profile(table: DataFrame) -> DataFrame:
     """Per column: total rows, NULLs, blank text, NaN doubles and distinct non-NULL values.
 
-    Columns are unpivoted to ``(column_name, value text)`` and counted per
-    distinct value first, so one scan feeds every column's profile. Distinct
-    doubles keep distinct text (Java prints doubles round-trip exact).
+    One small aggregation per column, unioned into one job: each branch reads
+    only its own column from the columnar scan and counts rows per distinct
+    value in its native type (grouping treats NaN as one value), so the
+    table is never widened into one row per cell.
     """
     dtypes = dict(table.dtypes)
-    entries = []
-    for name in table.columns:
-        c = F.col(name)
-        kind = dtypes[name]
-        blank = (trim_space(c) == F.lit("")) if kind == "string" else F.lit(False)
-        nan = F.isnan(c) if kind in ("double", "float") else F.lit(False)
-        value = F.when(nan, F.lit("NaN")).otherwise(c.cast("string"))
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                value.alias("v"),
-                F.coalesce(blank, F.lit(False)).alias("blank"),
-                F.coalesce(nan, F.lit(False)).alias("nan"),
-            )
-        )
-    long = table.select(F.inline(F.array(*entries)))
-    per_value = long.groupBy("column_name", "v", "blank", "nan").agg(F.count(F.lit(1)).alias("n"))
-    profile = per_value.groupBy("column_name").agg(
-        F.sum("n").alias("total"),
-        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("nulls"),
-        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(F.lit(0))).alias("blanks"),
-        F.sum(F.when(F.col("nan"), F.col("n")).otherwise(F.lit(0))).alias("nans"),
-        F.count("v").alias("distinct_values"),
-    )
-    return profile.select(
-        "column_name",
-        *[F.col(c).cast("long").alias(c) for c in ("total", "nulls", "blanks", "nans", "distinct_values")],
-    )
+    parts = [_column_profile(table, name, dtypes[name]) for name in table.columns]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def flag_census(flights: DataFrame, columns=("Cancelled", "Diverted")) -> DataFrame:
