@@ -9,6 +9,7 @@ skip batch ids they have already applied.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -168,13 +169,17 @@ def current_job_state(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def batch_keys(df: DataFrame, ts_col: str, batch_days: int) -> list[int]:
-    """Sorted ids of ``batch_days``-wide periods of a timestamp column (a short list)."""
+    """Ids of the ``batch_days``-wide UTC periods from the earliest to the latest timestamp."""
     bucket = F.floor(F.unix_date(utc_date(ts_col)) / F.lit(batch_days)).cast("long")
-    return [r[0] for r in df.select(bucket.alias("b")).distinct().orderBy("b").collect()]
+    lo, hi = df.agg(F.min(bucket), F.max(bucket)).first()
+    return [] if lo is None else list(range(lo, hi + 1))
 
 
 def in_batch(ts_col: str, batch_days: int, key: int) -> F.Column:
-    return F.floor(F.unix_date(utc_date(ts_col)) / F.lit(batch_days)).cast("long") == F.lit(key)
+    """Rows of period ``key``, as a range on the raw column so the scan can skip row groups."""
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=key * batch_days)
+    end = start + dt.timedelta(days=batch_days)
+    return (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
 
 
 def pair_counts_merge(spark: SparkSession, data_dir: str, batch_days: int = 182) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stored state for incremental jobs: immutable folders plus a commit log.
 
-Every write goes to a new folder; a commit (``<root>/log/<seq>/``, complete
-once Spark has written its ``_SUCCESS`` marker) names the folders that make up
-the current state and the batch ids already applied. A job stopped midway
+Every write goes to a new folder; a commit (``<root>/log/<seq>.json``, written
+to a temporary name and then renamed, so it appears whole or not at all) names
+the folders that make up the current state and the batch ids already applied. A job stopped midway
 leaves only uncommitted folders, which readers ignore, so re-running a batch
 after a failure yields the same state as one clean run, and re-applying a
 committed batch changes nothing. Nothing is ever deleted.
@@ -40,8 +40,8 @@ class VersionedState:
         seqs = []
         for status in fs.listStatus(log):
             name = status.getPath().getName()
-            if name.isdigit() and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                seqs.append(int(name))
+            if name.endswith(".json") and name[: -len(".json")].isdigit():
+                seqs.append(int(name[: -len(".json")]))
         return sorted(seqs)
 
     def latest(self) -> dict:
@@ -49,8 +49,7 @@ class VersionedState:
         if not self._loaded:
             seqs = self._committed_sequences()
             if seqs:
-                text = self.spark.read.text(f"{self.root}/{LOG}/{seqs[-1]:010d}", wholetext=True).first()[0]
-                self._latest = json.loads(text)
+                self._latest = json.loads(_read_text(self.spark, f"{self.root}/{LOG}/{seqs[-1]:010d}.json"))
             else:
                 self._latest = {"seq": 0, "batches": [], "tables": {}}
             self._loaded = True
@@ -74,12 +73,36 @@ class VersionedState:
         return self.spark.read.parquet(*paths)
 
     def commit(self, batch_id: str, tables: dict) -> dict:
-        """Record a new state naming ``tables``; ``batch_id`` joins the applied batches."""
+        """Record a new state naming ``tables``; ``batch_id`` joins the applied batches.
+
+        Fails if another writer committed the same sequence number first.
+        """
         prev = self.latest()
         entry = {"seq": prev["seq"] + 1, "batches": prev["batches"] + [batch_id], "tables": tables}
-        folder = f"{self.root}/{LOG}/{entry['seq']:010d}"
-        self.spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode(
-            "errorifexists"
-        ).text(folder)
+        final = f"{self.root}/{LOG}/{entry['seq']:010d}.json"
+        staging = f"{self.root}/{LOG}/_staging-{uuid.uuid4().hex}"
+        _write_text(self.spark, staging, json.dumps(entry))
+        fs, src = _hadoop_path(self.spark, staging)
+        _, dst = _hadoop_path(self.spark, final)
+        if not fs.rename(src, dst):
+            raise RuntimeError(f"commit {final} already exists: another writer advanced this state")
         self._latest = entry
         return entry
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
