@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.flags import flag_is_true
 from flightlens.operators.cooccurrence import pair_counts
+from flightlens.operators.ordering import global_row_number
 from flightlens.session import checkpoint_root
 
 CHECKPOINT_EVERY = 1
@@ -147,10 +148,8 @@ def airline_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
         pairs.select(F.col("flight_1").alias("a"), F.col("flight_2").alias("b"), F.col("common_origin").alias("w")),
         damping,
     )
-    from pyspark.sql import Window
-
-    order = Window.orderBy(F.col("score").desc(), F.col("node").asc())
-    return scores.select(F.col("node").alias("airline"), "score", F.row_number().over(order).alias("rank"))
+    ranked = global_row_number(scores, [F.col("score").desc(), F.col("node").asc()], "rank")
+    return ranked.select(F.col("node").alias("airline"), "score", "rank")
 
 
 def hops_from(flights: DataFrame, hub: str = "ATL") -> DataFrame:
