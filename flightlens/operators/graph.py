@@ -1,7 +1,7 @@
 """Graph analyses over airports and airlines, as iterative DataFrame jobs.
 
 Edges and labels stay DataFrames; each round is a join and a grouped minimum
-or sum, and the driver only sees one number per round (how much changed).
+or sum, and the Spark driver only sees one number per round (how much changed).
 Lineage is cut with ``checkpoint()`` into the session's checkpoint folder
 every few rounds, so long iterations neither grow their plans nor recompute
 from the source after an executor loss.

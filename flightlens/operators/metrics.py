@@ -3,7 +3,7 @@
 Periods, cities and flags are parameters; the defaults are the questions of
 the summary report. Every answer is a DataFrame with exactly the rows the
 question defines, also when nothing matches (one row of defaults for the
-single answers), so callers never branch on the driver.
+single answers), so callers never branch in driver code.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 A report folder holds one JSON document as its single part file. The
 document is built as a one-row DataFrame (at most ten pairs, or five
-sentences), so the only data on the driver is that one document.
+sentences), so the only data on the Spark driver is that one document.
 Writing with mode ``overwrite`` replaces only the report folder.
 """
 

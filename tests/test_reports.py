@@ -135,3 +135,31 @@ def test_summary_document_round_trip(spark, tmp_path):
 
 def test_absent_folder_reads_empty(spark, tmp_path):
     assert read_documents(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_run_folders_on_disk(spark, tmp_path):
+    from flightlens.plans.documents import write_document_text
+    from flightlens.plans.run_folders import audit_report_folders, read_run_reports
+
+    runs = tmp_path / "runs"
+    write_document_text(spark, PAIRS_OK, str(runs / "complete" / "problem1"))
+    write_document_text(spark, SUMMARY_OK, str(runs / "complete" / "problem2"))
+    write_document_text(spark, "{oops", str(runs / "corrupt" / "problem1"))
+    write_document_text(spark, SUMMARY_OK, str(runs / "corrupt" / "problem2"))
+    write_document_text(spark, PAIRS_OK, str(runs / "partial" / "problem1"))
+    bases = [str(runs / n) for n in ("complete", "corrupt", "partial", "never")]
+    got = {(r.base_path.rsplit("/", 1)[1], r.report): (r.state, r.run_ok) for r in audit_report_folders(spark, bases, str(runs / "*")).collect()}
+    assert got == {
+        ("complete", "problem1"): ("ok", True),
+        ("complete", "problem2"): ("ok", True),
+        ("corrupt", "problem1"): ("invalid", False),
+        ("corrupt", "problem2"): ("ok", False),
+        ("partial", "problem1"): ("ok", False),
+        ("partial", "problem2"): ("missing", False),
+        ("never", "problem1"): ("missing", False),
+        ("never", "problem2"): ("missing", False),
+    }
+    rows = read_run_reports(spark, str(runs / "*")).collect()
+    assert sorted({r.base_path.rsplit("/", 1)[1] for r in rows}) == ["complete", "corrupt", "partial"]
+    assert len([r for r in rows if r.report == "problem2"]) == 10
+    assert read_run_reports(spark, str(tmp_path / "nothing" / "*")).count() == 0
