@@ -102,7 +102,7 @@ def airline_components(flights: DataFrame, min_common: int = 100) -> DataFrame:
 
 
 def weighted_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, check_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, check_every: int = 10
 ) -> DataFrame:
     """Stationary scores of a damped random walk on an undirected weighted graph ``(a, b, w)``.
 

@@ -163,3 +163,37 @@ def delay_by_airline_month(flights: DataFrame) -> DataFrame:
             F.count_if(F.col("ArrDelay") >= 15).alias("late_15"),
         )
     )
+
+
+def cancellation_streaks_by_origin(flights: DataFrame) -> DataFrame:
+    """Per origin and year: days with a cancelled departure and the longest run of such consecutive days.
+
+    Gaps and islands: distinct (origin, date) days with a cancellation are
+    numbered in date order per origin and year; date minus number is constant
+    along a run of consecutive days. The window holds at most 366 rows. Ties
+    between equally long runs go to the earliest.
+    """
+    from pyspark.sql import Window
+
+    days = (
+        flights.where(F.col("FlightDate").isNotNull() & flag_is_true("Cancelled"))
+        .select("Origin", F.year("FlightDate").alias("year"), "FlightDate")
+        .distinct()
+    )
+    w = Window.partitionBy("Origin", "year").orderBy("FlightDate")
+    islands = days.withColumn("island", F.date_sub(F.col("FlightDate"), F.row_number().over(w)))
+    runs = islands.groupBy("Origin", "year", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.min("FlightDate").alias("start"), F.max("FlightDate").alias("end")
+    )
+    return runs.groupBy("Origin", "year").agg(
+        F.sum("length").alias("cancel_days"),
+        F.max("length").alias("longest_streak_days"),
+        F.min_by(F.struct("start", "end"), F.struct(-F.col("length"), F.col("start"))).alias("s"),
+    ).select(
+        "Origin",
+        "year",
+        F.col("cancel_days").cast("long"),
+        F.col("longest_streak_days").cast("long"),
+        F.col("s.start").alias("streak_start"),
+        F.col("s.end").alias("streak_end"),
+    )

@@ -109,3 +109,7 @@ def summary_answers_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_sentences(summary_answers(flights(spark, data_dir)))
+
+
+def cancellation_streaks_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.cancellation_streaks_by_origin(flights(spark, data_dir))
