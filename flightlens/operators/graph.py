@@ -40,7 +40,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     among itself and its neighbours; it stops when no label changes. Rounds
     grow with the graph's diameter, not its size.
     """
-    both = undirected(edges).cache()
+    checkpoint_root(nodes.sparkSession)
+    both = undirected(edges).checkpoint(eager=True)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
     step = 0
     while True:
@@ -58,7 +59,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
         if changed == 0:
             break
-    both.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 
@@ -102,7 +102,7 @@ def airline_components(flights: DataFrame, min_common: int = 100) -> DataFrame:
 
 
 def weighted_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, check_every: int = 10
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, check_every: int = 3
 ) -> DataFrame:
     """Stationary scores of a damped random walk on an undirected weighted graph ``(a, b, w)``.
 
@@ -110,15 +110,19 @@ def weighted_rank(
     to 1. Power iteration runs until the largest change over ``check_every``
     rounds is below ``tolerance``.
     """
+    checkpoint_root(edges.sparkSession)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").cast("double").alias("w"))
-    both = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
+    both = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")).checkpoint(eager=True)
     totals = both.groupBy("src").agg(F.sum("w").alias("total"))
     shares = both.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("share")).cache()
     nodes = shares.select(F.col("src").alias("node")).distinct().cache()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    # Without damping the walk's stationary vector on an undirected graph is
+    # proportional to weighted degree; starting there shortens the iteration.
+    grand = totals.agg(F.sum("total")).first()[0]
+    scores = totals.select(F.col("src").alias("node"), (F.col("total") / F.lit(grand)).alias("score"))
     step = 0
     while True:
         previous = scores
