@@ -8,7 +8,7 @@ report is its latest ``part-*`` file (by write time, then object version);
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.report_shapes import (
@@ -95,8 +95,10 @@ def audit_latest(expected: DataFrame, latest: DataFrame) -> DataFrame:
     states = joined.select(
         "base_path", "report", report_state(F.col("report"), F.col("content")).alias("state"), "content"
     )
-    per_run = states.groupBy("base_path").agg(F.bool_and(F.col("state") == F.lit("ok")).alias("run_ok"))
-    return states.join(per_run, "base_path").select("base_path", "report", "state", "run_ok", "content")
+    run = Window.partitionBy("base_path")
+    return states.select(
+        "base_path", "report", "state", F.min(F.col("state") == F.lit("ok")).over(run).alias("run_ok"), "content"
+    )
 
 
 def audit_reports(submissions: DataFrame, files: DataFrame) -> DataFrame:
