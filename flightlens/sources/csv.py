@@ -62,7 +62,7 @@ def _flag_error(c) -> F.Column:
     return ~(blank | flag_is_true(c) | flag_is_false(c))
 
 
-def _typed(name: str, spark_type: str, raw) -> F.Column:
+def _typed(spark_type: str, raw: F.Column) -> F.Column:
     if spark_type == "string":
         return raw
     if spark_type == "boolean":
@@ -79,17 +79,18 @@ def normalize_flights(raw: DataFrame) -> DataFrame:
     Values already of the right type pass through unchanged.
     """
     present = set(raw.columns)
+    dtypes = dict(raw.dtypes)
     out = []
     for name, spark_type in FLIGHT_COLUMNS.items():
         if name not in present:
             out.append(F.lit(None).cast(spark_type).alias(name))
             continue
         src = F.col(name)
-        if dict(raw.dtypes)[name] == spark_type:
+        if dtypes[name] == spark_type:
             out.append(src.alias(name))
         else:
-            out.append(_typed(name, spark_type, src.cast("string") if spark_type != "string" else src).alias(name))
-    errors = [_flag_error(F.col(c)) for c in FLAG_COLUMNS if c in present and dict(raw.dtypes)[c] == "string"]
+            out.append(_typed(spark_type, src.cast("string")).alias(name))
+    errors = [_flag_error(F.col(c)) for c in FLAG_COLUMNS if c in present and dtypes[c] == "string"]
     flag_error = F.lit(False)
     for e in errors:
         flag_error = flag_error | e
