@@ -25,13 +25,12 @@ INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def parse_document(content: Column) -> Column:
     """The document as a VARIANT, or NULL unless the text is exactly one JSON value.
 
-    Spark's parser stops after the first complete value, so the text is also
-    parsed inside brackets: a second value or trailing text makes that fail or
-    yield more than one element.
+    Spark's parser stops after the first complete value, so the text is parsed
+    inside brackets: a second value or trailing text makes that fail or yield
+    more than one element, and the one element is the document.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), content, F.lit("]")))
-    single = F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
-    return F.when(single, F.try_parse_json(content))
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
 def _type_of(v: Column, path: str) -> Column:
