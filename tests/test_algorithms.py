@@ -172,3 +172,33 @@ def test_global_row_number_is_a_total_order(spark):
     expected = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [(r.score, r.node) for r in sorted(got, key=lambda r: r["rank"])] == expected
     assert sorted(r["rank"] for r in got) == list(range(1, 501))
+
+
+@pytest.mark.parametrize("bucket_seconds", [600, 3600, 86_400])
+def test_sessions_match_sequential_scan_for_any_bucket(spark, bucket_seconds):
+    rnd = random.Random(bucket_seconds)
+    t0 = dt.datetime(2022, 1, 1)
+    obs = []
+    for j in range(4):
+        t = t0
+        for _ in range(60):
+            t += dt.timedelta(minutes=rnd.choice([1, 5, 29, 30, 31, 45, 200]))
+            obs.append((f"j{j}", rnd.choice(["RUNNING", "DONE"]), t0, t, None))
+    obs += obs[:7]
+    expected = []
+    for j in sorted({o[0] for o in obs}):
+        times = sorted({o for o in obs if o[0] == j}, key=lambda o: o[3])
+        start = prev = None
+        count = 0
+        last = None
+        for o in times:
+            if prev is not None and (o[3] - prev).total_seconds() > 1800:
+                expected.append((j, start, prev, count, last))
+                start, count = None, 0
+            start = start or o[3]
+            count += 1
+            prev, last = o[3], o[1]
+        expected.append((j, start, prev, count, last))
+    df = spark.createDataFrame(obs, "job_id string, state string, state_start_time timestamp, recorded_at timestamp, details string")
+    got = sorted(tuple(r) for r in polling_sessions(df, 1800, bucket_seconds).collect())
+    assert [g[:4] for g in got] == sorted(e[:4] for e in expected)
