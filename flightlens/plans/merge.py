@@ -73,8 +73,7 @@ def merge_pair_batch(
     )
     pairs_path = state.new_path("pairs")
     merged.write.parquet(pairs_path)
-    members = state.tables().get("members", []) + [members_path]
-    state.commit(batch_id, {"members": members, "pairs": pairs_path})
+    state.commit(batch_id, {"members": state.appended("members", members_path), "pairs": pairs_path})
     return current_pairs(spark, state_root)
 
 
@@ -150,8 +149,7 @@ def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame,
     )
     jobs_path = state.new_path("jobs")
     merged.write.parquet(jobs_path)
-    observations = state.tables().get("observations", []) + [obs_path]
-    state.commit(batch_id, {"observations": observations, "jobs": jobs_path})
+    state.commit(batch_id, {"observations": state.appended("observations", obs_path), "jobs": jobs_path})
     return current_job_state(spark, state_root)
 
 

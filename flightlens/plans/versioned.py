@@ -72,6 +72,20 @@ class VersionedState:
         paths = paths if isinstance(paths, list) else [paths]
         return self.spark.read.parquet(*paths)
 
+    def appended(self, name: str, new_folder: str, compact_every: int = 32) -> list[str]:
+        """Folders of table ``name`` after adding ``new_folder``, compacted when there are many.
+
+        Reading hundreds of small folders gets slow, so once ``compact_every``
+        folders accumulate they are rewritten as one new folder. The old
+        folders stay on disk, no longer referenced by later commits.
+        """
+        folders = list(self.tables().get(name, [])) + [new_folder]
+        if len(folders) < compact_every:
+            return folders
+        merged = self.new_path(name)
+        self.spark.read.parquet(*folders).write.parquet(merged)
+        return [merged]
+
     def commit(self, batch_id: str, tables: dict) -> dict:
         """Record a new state naming ``tables``; ``batch_id`` joins the applied batches.
 

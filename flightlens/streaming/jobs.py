@@ -198,7 +198,7 @@ def job_run_sessions_stream(
             fresh = fresh.join(stored, _null_safe(fresh, stored, OBSERVATION_COLUMNS), "left_anti")
         obs_path = state.new_path("observations")
         fresh.write.parquet(obs_path)
-        obs_paths = state.tables().get("observations", []) + [obs_path]
+        obs_paths = state.appended("observations", obs_path)
         everything = spark.read.parquet(*obs_paths)
         touched = spark.read.parquet(obs_path).select("job_id").distinct()
         recomputed = polling_sessions(everything.join(touched, "job_id", "left_semi"), silence_seconds)

@@ -64,3 +64,17 @@ def test_status_merge_equals_full_state(spark, tmp_path):
         out = merge_status_batch(spark, root, df.where(F.col("batch") == b), f"batch-{b}-{rnd.random()}")
     full = job_state(df)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_compaction_keeps_the_same_pairs(spark, tmp_path):
+    rows = _rows(300, 5)
+    df = spark.createDataFrame(rows, "FlightDate date, Origin string, Airline string, batch int")
+    root = str(tmp_path / "state")
+    for b in range(6):
+        merge_pair_batch(spark, root, df.where(F.col("batch") == b), f"b{b}")
+    state = VersionedState(spark, root)
+    assert len(state.tables()["members"]) == 6
+    folders = state.appended("members", state.tables()["members"][-1], compact_every=3)
+    assert len(folders) == 1
+    assert spark.read.parquet(*folders).count() == spark.read.parquet(*state.tables()["members"]).count() + spark.read.parquet(state.tables()["members"][-1]).count()
+    assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
