@@ -27,23 +27,21 @@ from pyspark.sql import functions as F
 DEFAULT_KEYS = ("FlightDate", "Origin")
 DEFAULT_ITEM = "Airline"
 BLOCK_SIZE = 1024
-PAIR_COLUMNS = ("flight_1", "flight_2", "common_origin")
 
 
 def airline_groups(
     flights: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     item: str = DEFAULT_ITEM,
-    out: str = "airlines",
 ) -> DataFrame:
-    """One row per distinct key with the sorted distinct non-NULL items and their count.
+    """One row per distinct key: ``airlines``, the sorted distinct non-NULL items, and ``airline_count``.
 
     A group whose items are all NULL keeps an empty list.
     """
     return (
         flights.groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(item)).alias(out))
-        .withColumn(f"{out[:-1]}_count" if out.endswith("s") else f"{out}_count", F.size(out))
+        .agg(F.sort_array(F.collect_set(item)).alias("airlines"))
+        .withColumn("airline_count", F.size("airlines"))
     )
 
 
