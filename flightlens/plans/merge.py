@@ -26,7 +26,8 @@ from flightlens.sources.tables import read_table
 PAIR_SCHEMA = "flight_1 string, flight_2 string, common_origin bigint"
 
 
-def _null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> F.Column:
+    """Join condition: every column equal, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
@@ -50,7 +51,7 @@ def merge_pair_batch(
     cols = [*keys, item]
     batch = rows.where(F.col(item).isNotNull()).select(*cols).distinct()
     old = state.read("members")
-    new = batch if old is None else batch.join(old, _null_safe_equal(batch, old, cols), "left_anti")
+    new = batch if old is None else batch.join(old, null_safe_equal(batch, old, cols), "left_anti")
     members_path = state.new_path("members")
     new.write.parquet(members_path)
     new = spark.read.parquet(members_path)
@@ -58,7 +59,7 @@ def merge_pair_batch(
     delta = count_pairs(expand_pairs(airline_groups(new, keys, item), keys))
     if old is not None:
         n, o = new.alias("n"), old.alias("o")
-        cross = n.join(o, _null_safe_equal(n, o, keys)).select(
+        cross = n.join(o, null_safe_equal(n, o, keys)).select(
             F.least(F.col(f"n.{item}"), F.col(f"o.{item}")).alias("flight_1"),
             F.greatest(F.col(f"n.{item}"), F.col(f"o.{item}")).alias("flight_2"),
         )
@@ -116,7 +117,7 @@ def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame,
     batch = distinct_observations(events)
     old_obs = state.read("observations")
     new = batch if old_obs is None else batch.join(
-        old_obs, _null_safe_equal(batch, old_obs, OBSERVATION_COLUMNS), "left_anti"
+        old_obs, null_safe_equal(batch, old_obs, OBSERVATION_COLUMNS), "left_anti"
     )
     obs_path = state.new_path("observations")
     new.write.parquet(obs_path)

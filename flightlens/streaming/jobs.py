@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions.flags import flag_is_true
+from flightlens.functions.report_shapes import REPORTS
 from flightlens.functions.times import utc_date
 from flightlens.operators.jobs import OBSERVATION_COLUMNS, distinct_observations, polling_sessions
-from flightlens.plans.merge import merge_pair_batch, merge_status_batch
-from flightlens.plans.versioned import VersionedState
 from flightlens.operators.reports import file_parts
-from flightlens.functions.report_shapes import REPORTS
+from flightlens.plans.merge import merge_pair_batch, merge_status_batch, null_safe_equal
+from flightlens.plans.versioned import VersionedState
 from flightlens.sources.lines import line_triples
 
 SECONDS_PER_DAY = 86_400
@@ -195,7 +195,7 @@ def job_run_sessions_stream(
         fresh = distinct_observations(batch)
         stored = state.read("observations")
         if stored is not None:
-            fresh = fresh.join(stored, _null_safe(fresh, stored, OBSERVATION_COLUMNS), "left_anti")
+            fresh = fresh.join(stored, null_safe_equal(fresh, stored, OBSERVATION_COLUMNS), "left_anti")
         obs_path = state.new_path("observations")
         fresh.write.parquet(obs_path)
         obs_paths = state.appended("observations", obs_path)
@@ -209,11 +209,3 @@ def job_run_sessions_stream(
         state.commit(f"epoch-{epoch_id}", {"observations": obs_paths, "sessions": sessions_path})
 
     return _start(events.writeStream.foreachBatch(apply), checkpoint, available_now)
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols) -> F.Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
