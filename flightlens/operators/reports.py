@@ -233,3 +233,63 @@ def finished_without_reports(submissions: DataFrame, events: DataFrame, files: D
     return joined.select(
         "job_id", "base_path", "final_state", "problem1_state", "problem2_state", finding.alias("finding")
     ).where(F.col("finding").isNotNull())
+
+
+def report_owners(submissions: DataFrame, files: DataFrame) -> DataFrame:
+    """Each report part file with the accepted job that most plausibly wrote it.
+
+    The owner is the latest accepted submission to the file's run folder at or
+    before the file's write time (ties to the higher request id): an as-of
+    join, done as one time-ordered stream per folder in which every file takes
+    the last job id seen before it. ``stale`` marks files whose owner is not
+    the folder's latest job (or that predate every job), the files a reader
+    of a reused folder could mistake for the latest run's output.
+    """
+    parts = file_parts(files).where(F.col("folder").isin(*REPORTS) & F.startswith(F.col("file_name"), F.lit("part-")))
+    jobs = submissions.where((F.col("http_status") == 201) & F.col("job_id").isNotNull())
+    events = jobs.select(
+        "base_path",
+        F.col("submitted_at").alias("at"),
+        F.lit(0).alias("kind"),
+        F.col("request_id").alias("seq"),
+        "job_id",
+        F.col("submitted_at").alias("job_submitted_at"),
+        F.lit(None).cast("string").alias("report"),
+        F.lit(None).cast("bigint").alias("generation"),
+    ).unionByName(
+        parts.select(
+            "base_path",
+            F.col("updated_at").alias("at"),
+            F.lit(1).alias("kind"),
+            F.col("generation").alias("seq"),
+            F.lit(None).cast("string").alias("job_id"),
+            F.lit(None).cast("timestamp").alias("job_submitted_at"),
+            F.col("folder").alias("report"),
+            "generation",
+        )
+    )
+    timeline = Window.partitionBy("base_path").orderBy("at", "kind", "seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    owned = events.select(
+        "base_path",
+        "report",
+        "generation",
+        F.col("at").alias("updated_at"),
+        "kind",
+        F.last("job_id", ignorenulls=True).over(timeline).alias("owner_job_id"),
+        F.last("job_submitted_at", ignorenulls=True).over(timeline).alias("owner_submitted_at"),
+    ).where(F.col("kind") == 1)
+    latest = jobs.groupBy("base_path").agg(
+        F.max_by("job_id", F.struct("submitted_at", "request_id")).alias("latest_job_id")
+    )
+    return owned.join(latest, "base_path", "left").select(
+        "base_path",
+        "report",
+        "generation",
+        "updated_at",
+        "owner_job_id",
+        "owner_submitted_at",
+        "latest_job_id",
+        F.coalesce(F.col("owner_job_id") != F.col("latest_job_id"), F.lit(True)).alias("stale"),
+    )

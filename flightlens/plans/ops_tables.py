@@ -114,3 +114,7 @@ def finished_runs_without_reports(spark: SparkSession, data_dir: str) -> DataFra
         _t(spark, data_dir, "job_status_events"),
         _t(spark, data_dir, "report_files"),
     )
+
+
+def report_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_owners(_t(spark, data_dir, "job_submissions"), _t(spark, data_dir, "report_files"))
