@@ -51,9 +51,11 @@ def merge_pair_batch(
     cols = [*keys, item]
     batch = rows.where(F.col(item).isNotNull()).select(*cols).distinct()
     old = state.read("members")
+    if old is not None:
+        old = rows_meeting(old, batch, keys[0])
     new = batch if old is None else batch.join(old, null_safe_equal(batch, old, cols), "left_anti")
     members_path = state.new_path("members")
-    new.write.parquet(members_path)
+    new.sortWithinPartitions(*keys).write.parquet(members_path)
     new = spark.read.parquet(members_path)
 
     delta = count_pairs(expand_pairs(airline_groups(new, keys, item), keys))
@@ -78,6 +80,27 @@ def merge_pair_batch(
     return current_pairs(spark, state_root)
 
 
+def rows_meeting(stored: DataFrame, batch: DataFrame, column: str, max_values: int = 20_000) -> DataFrame:
+    """The stored rows whose ``column`` value occurs in ``batch``: the only ones a merge on it can meet.
+
+    A batch of flights touches few distinct dates (the calendar bounds them),
+    so its values go into the plan as a literal set: stored rows of other
+    dates are dropped in the scan, before the shuffle, instead of the whole
+    history being shuffled for every batch. Member files are written sorted
+    on the keys, so Parquet can also skip row groups outside the batch's
+    dates. NULL matches NULL, as in the merge condition. Past ``max_values``
+    distinct values the stored table is used whole.
+    """
+    values = [r[0] for r in batch.select(column).distinct().limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        return stored
+    present = [v for v in values if v is not None]
+    keep = F.col(column).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        keep = keep | F.col(column).isNull()
+    return stored.where(keep)
+
+
 def current_pairs(spark: SparkSession, state_root: str) -> DataFrame:
     pairs = VersionedState(spark, state_root).read("pairs")
     return pairs if pairs is not None else spark.createDataFrame([], PAIR_SCHEMA)

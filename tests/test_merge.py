@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.cooccurrence import pair_counts
 from flightlens.operators.jobs import job_state
-from flightlens.plans.merge import current_pairs, merge_pair_batch, merge_status_batch
+from flightlens.plans.merge import current_pairs, merge_pair_batch, merge_status_batch, rows_meeting
 from flightlens.plans.versioned import VersionedState
 
 
@@ -78,3 +78,30 @@ def test_compaction_keeps_the_same_pairs(spark, tmp_path):
     assert len(folders) == 1
     assert spark.read.parquet(*folders).count() == spark.read.parquet(*state.tables()["members"]).count() + spark.read.parquet(state.tables()["members"][-1]).count()
     assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
+
+
+def test_stored_rows_are_cut_to_the_batch_dates(spark):
+    stored = spark.createDataFrame(
+        [(dt.date(2021, 1, 1), "A"), (dt.date(2021, 1, 2), "B"), (None, "C"), (dt.date(2021, 1, 3), "D")],
+        "FlightDate date, Airline string",
+    )
+    batch = spark.createDataFrame([(dt.date(2021, 1, 2),), (dt.date(2021, 1, 3),)], "FlightDate date")
+    assert sorted(r.Airline for r in rows_meeting(stored, batch, "FlightDate").collect()) == ["B", "D"]
+    with_null = batch.unionByName(spark.createDataFrame([(None,)], "FlightDate date"))
+    assert sorted(r.Airline for r in rows_meeting(stored, with_null, "FlightDate").collect()) == ["B", "C", "D"]
+    # Past the bound on distinct values the stored table stays whole.
+    assert rows_meeting(stored, batch, "FlightDate", max_values=1).count() == 4
+
+
+def test_pair_merge_with_missing_dates_and_spread_batches(spark, tmp_path):
+    rnd = random.Random(7)
+    rows = [
+        (rnd.choice([dt.date(2021, 1, d) for d in range(1, 9)] + [None]), rnd.choice(["X", "Y"]),
+         rnd.choice(["A", "B", "C", "D", "E"]), rnd.randint(0, 7))
+        for _ in range(500)
+    ]
+    df = spark.createDataFrame(rows, "FlightDate date, Origin string, Airline string, batch int")
+    root = str(tmp_path / "state")
+    for b in range(8):
+        merge_pair_batch(spark, root, df.where(F.col("batch") == b), f"b{b}")
+    assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
