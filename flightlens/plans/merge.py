@@ -101,6 +101,20 @@ def rows_meeting(stored: DataFrame, batch: DataFrame, column: str, max_values: i
     return stored.where(keep)
 
 
+def rows_in_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` lies within the batch's range (or is NULL when the batch has NULLs).
+
+    Status observations are identified together with their recording time,
+    and a batch is a period of recordings, so stored observations outside
+    that period cannot match any of them; the range reaches the Parquet scan.
+    """
+    lo, hi, nulls = batch.agg(F.min(column), F.max(column), F.count_if(F.col(column).isNull())).first()
+    keep = F.col(column).between(lo, hi) if lo is not None else F.lit(False)
+    if nulls:
+        keep = keep | F.col(column).isNull()
+    return stored.where(keep)
+
+
 def current_pairs(spark: SparkSession, state_root: str) -> DataFrame:
     pairs = VersionedState(spark, state_root).read("pairs")
     return pairs if pairs is not None else spark.createDataFrame([], PAIR_SCHEMA)
@@ -139,6 +153,8 @@ def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame,
         return current_job_state(spark, state_root)
     batch = distinct_observations(events)
     old_obs = state.read("observations")
+    if old_obs is not None:
+        old_obs = rows_in_range(old_obs, batch, "recorded_at")
     new = batch if old_obs is None else batch.join(
         old_obs, null_safe_equal(batch, old_obs, OBSERVATION_COLUMNS), "left_anti"
     )

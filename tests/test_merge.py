@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.cooccurrence import pair_counts
 from flightlens.operators.jobs import job_state
-from flightlens.plans.merge import current_pairs, merge_pair_batch, merge_status_batch, rows_meeting
+from flightlens.plans.merge import current_pairs, merge_pair_batch, merge_status_batch, rows_in_range, rows_meeting
 from flightlens.plans.versioned import VersionedState
 
 
@@ -105,3 +105,35 @@ def test_pair_merge_with_missing_dates_and_spread_batches(spark, tmp_path):
     for b in range(8):
         merge_pair_batch(spark, root, df.where(F.col("batch") == b), f"b{b}")
     assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
+
+
+def test_stored_rows_are_cut_to_the_batch_range(spark):
+    t = dt.datetime(2022, 3, 1, 12)
+    stored = spark.createDataFrame(
+        [(t, "a"), (t + dt.timedelta(hours=1), "b"), (None, "c"), (t + dt.timedelta(days=3), "d")],
+        "recorded_at timestamp, job_id string",
+    )
+    batch = spark.createDataFrame([(t + dt.timedelta(hours=1),), (t + dt.timedelta(days=3),)], "recorded_at timestamp")
+    assert sorted(r.job_id for r in rows_in_range(stored, batch, "recorded_at").collect()) == ["b", "d"]
+    with_null = batch.unionByName(spark.createDataFrame([(None,)], "recorded_at timestamp"))
+    assert sorted(r.job_id for r in rows_in_range(stored, with_null, "recorded_at").collect()) == ["b", "c", "d"]
+    only_null = spark.createDataFrame([(None,)], "recorded_at timestamp")
+    assert [r.job_id for r in rows_in_range(stored, only_null, "recorded_at").collect()] == ["c"]
+
+
+def test_status_merge_with_missing_recording_times(spark, tmp_path):
+    t = dt.datetime(2022, 5, 1)
+    rnd = random.Random(11)
+    rows = []
+    for j in range(12):
+        for k in range(4):
+            start = t + dt.timedelta(hours=rnd.randint(0, 48))
+            recorded = rnd.choice([None, start + dt.timedelta(minutes=rnd.randint(0, 90))])
+            rows.append((f"j{j}", rnd.choice(["PENDING", "RUNNING", "DONE"]), start, recorded, None, k % 2))
+    df = spark.createDataFrame(
+        rows, "job_id string, state string, state_start_time timestamp, recorded_at timestamp, details string, batch int"
+    )
+    root = str(tmp_path / "jobs")
+    for b, name in ((0, "first"), (1, "second"), (0, "first-again")):
+        out = merge_status_batch(spark, root, df.where(F.col("batch") == b), name)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, job_state(df).collect()))
