@@ -95,6 +95,49 @@ def expand_pairs(
     return _pairs_of_block(small, keys, block_size).unionByName(_pairs_of_block(large, keys, block_size))
 
 
+def expand_cross_pairs(
+    groups: DataFrame,
+    keys: Sequence[str],
+    left_items: str,
+    right_items: str,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Every pair of one ``left_items`` name with one ``right_items`` name of the same group.
+
+    The two lists of a row must be disjoint; each pair comes out as
+    ``flight_1 < flight_2``. Lists are cut into blocks of ``block_size`` and
+    each (left block, right block) is its own row, repartitioned when a group
+    has more than one block pair, so a hot group's p x q pairs spread over
+    many tasks instead of one.
+    """
+    nl = F.ceil(F.size(left_items) / F.lit(block_size)).cast("int")
+    nr = F.ceil(F.size(right_items) / F.lit(block_size)).cast("int")
+    live = groups.where((F.size(left_items) > 0) & (F.size(right_items) > 0))
+    single = live.where((nl == 1) & (nr == 1)).select(
+        *keys, F.col(left_items).alias("left"), F.col(right_items).alias("right")
+    )
+    multi = (
+        live.where((nl > 1) | (nr > 1))
+        .select(*keys, left_items, right_items, nr.alias("nr"), F.explode(F.sequence(F.lit(0), nl - 1)).alias("bi"))
+        .select(*keys, left_items, right_items, "bi", F.explode(F.sequence(F.lit(0), F.col("nr") - 1)).alias("bj"))
+        .select(
+            *keys,
+            F.slice(left_items, F.col("bi") * block_size + 1, F.lit(block_size)).alias("left"),
+            F.slice(right_items, F.col("bj") * block_size + 1, F.lit(block_size)).alias("right"),
+        )
+        .repartition(*keys, "left", "right")
+    )
+
+    def pairs(blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.select(*keys, F.explode("left").alias("a"), "right")
+            .select(*keys, "a", F.explode("right").alias("b"))
+            .select(*keys, F.least("a", "b").alias("flight_1"), F.greatest("a", "b").alias("flight_2"))
+        )
+
+    return pairs(single).unionByName(pairs(multi))
+
+
 def count_pairs(pairs: DataFrame) -> DataFrame:
     """``flight_1, flight_2, common_origin``: groups per pair."""
     return pairs.groupBy("flight_1", "flight_2").agg(F.count(F.lit(1)).alias("common_origin"))

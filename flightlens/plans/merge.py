@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.times import utc_date
-from flightlens.operators.cooccurrence import airline_groups, count_pairs, expand_pairs
+from flightlens.operators.cooccurrence import BLOCK_SIZE, count_pairs, expand_cross_pairs, expand_pairs
 from flightlens.operators.jobs import FINAL_STATES, OBSERVATION_COLUMNS, distinct_observations, state_rank
 from flightlens.plans.versioned import VersionedState
 from flightlens.session import scratch_path
@@ -38,12 +38,16 @@ def merge_pair_batch(
     batch_id: str,
     keys: Sequence[str] = ("FlightDate", "Origin"),
     item: str = "Airline",
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Merge a batch of rows into the stored pair counts and return the current pair table.
 
     Only (group, item) memberships not seen before count: each adds a pair
     with every other new member of its group and with every earlier member.
     Repeated rows, re-delivered rows and re-applied batches add nothing.
+    New and stored members meet as one sorted list per group on each side,
+    and lists longer than ``block_size`` are expanded block by block, so a
+    hot group's pairs never run in one task.
     """
     state = VersionedState(spark, state_root)
     if state.applied(batch_id):
@@ -58,14 +62,20 @@ def merge_pair_batch(
     new.sortWithinPartitions(*keys).write.parquet(members_path)
     new = spark.read.parquet(members_path)
 
-    delta = count_pairs(expand_pairs(airline_groups(new, keys, item), keys))
+    # Groups are keyed by one struct of the key columns: struct equality
+    # matches NULL fields, and joining on the grouping column reuses the
+    # grouping's partitioning instead of shuffling both sides again.
+    new_groups = group_members(new, keys, item, "new_members")
+    delta = count_pairs(
+        expand_pairs(new_groups.select("g.*", F.col("new_members").alias("airlines")), keys, block_size=block_size)
+    )
     if old is not None:
-        n, o = new.alias("n"), old.alias("o")
-        cross = n.join(o, null_safe_equal(n, o, keys)).select(
-            F.least(F.col(f"n.{item}"), F.col(f"o.{item}")).alias("flight_1"),
-            F.greatest(F.col(f"n.{item}"), F.col(f"o.{item}")).alias("flight_2"),
+        both = new_groups.join(group_members(old, keys, item, "old_members"), "g").select(
+            "g.*", "new_members", "old_members"
+        )
+        delta = delta.unionByName(
+            count_pairs(expand_cross_pairs(both, keys, "new_members", "old_members", block_size))
         )
-        delta = delta.unionByName(count_pairs(cross))
     previous = state.read("pairs")
     if previous is None:
         previous = spark.createDataFrame([], PAIR_SCHEMA)
@@ -80,6 +90,11 @@ def merge_pair_batch(
     return current_pairs(spark, state_root)
 
 
+def group_members(members: DataFrame, keys: Sequence[str], item: str, name: str) -> DataFrame:
+    """``g`` (a struct of the key columns) and ``name``, the sorted distinct items of that group."""
+    return members.groupBy(F.struct(*keys).alias("g")).agg(F.sort_array(F.collect_set(item)).alias(name))
+
+
 def rows_meeting(stored: DataFrame, batch: DataFrame, column: str, max_values: int = 20_000) -> DataFrame:
     """The stored rows whose ``column`` value occurs in ``batch``: the only ones a merge on it can meet.
 

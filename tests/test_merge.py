@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from flightlens.operators.cooccurrence import pair_counts
+from flightlens.operators.cooccurrence import expand_cross_pairs, pair_counts
 from flightlens.operators.jobs import job_state
 from flightlens.plans.merge import current_pairs, merge_pair_batch, merge_status_batch, rows_in_range, rows_meeting
 from flightlens.plans.versioned import VersionedState
@@ -34,6 +34,35 @@ def test_pair_merge_equals_recount(spark, tmp_path):
     assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
 
 
+def test_pair_merge_with_small_blocks_equals_recount(spark, tmp_path):
+    rnd = random.Random(7)
+    names = [f"N{i:02d}" for i in range(12)]
+    rows = [(dt.date(2021, 1, 1), "HOT", rnd.choice(names), rnd.randint(0, 3)) for _ in range(300)]
+    rows += _rows(100, 8)
+    df = spark.createDataFrame(rows, "FlightDate date, Origin string, Airline string, batch int")
+    root = str(tmp_path / "state")
+    for b in range(6):
+        merge_pair_batch(spark, root, df.where(F.col("batch") == b), f"b{b}", block_size=2)
+    assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
+
+
+def test_cross_pairs_equal_the_product(spark):
+    groups = [
+        ("g1", ["A", "C", "E", "G", "I"], ["B", "D", "F"]),
+        ("g2", ["Z"], ["A", "B", "C", "D", "E", "F", "G"]),
+        ("g3", [], ["A"]),
+        ("g4", ["Q"], ["P"]),
+        (None, ["X", "Y"], ["W"]),
+    ]
+    df = spark.createDataFrame(groups, "g string, left array<string>, right array<string>")
+    def key(t):
+        return (t[0] or "", t[0] is None, t[1], t[2])
+
+    got = sorted((tuple(r) for r in expand_cross_pairs(df, ["g"], "left", "right", block_size=2).collect()), key=key)
+    want = sorted(((g, min(a, b), max(a, b)) for g, left, right in groups for a in left for b in right), key=key)
+    assert got == want
+
+
 def test_interrupted_batch_leaves_no_trace(spark, tmp_path):
     rows = _rows(200, 2)
     df = spark.createDataFrame(rows, "FlightDate date, Origin string, Airline string, batch int")
