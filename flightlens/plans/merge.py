@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.times import utc_date
-from flightlens.operators.cooccurrence import BLOCK_SIZE, count_pairs, expand_cross_pairs, expand_pairs
+from flightlens.operators.cooccurrence import BLOCK_SIZE, expand_cross_pairs, expand_pairs
 from flightlens.operators.jobs import FINAL_STATES, OBSERVATION_COLUMNS, distinct_observations, state_rank
 from flightlens.plans.versioned import VersionedState
 from flightlens.session import scratch_path
@@ -65,22 +65,24 @@ def merge_pair_batch(
     # Groups are keyed by one struct of the key columns: struct equality
     # matches NULL fields, and joining on the grouping column reuses the
     # grouping's partitioning instead of shuffling both sides again.
+    # Every new pair occurrence enters the one final aggregation with the
+    # stored counts as a 1; partial sums on the map side combine them.
     new_groups = group_members(new, keys, item, "new_members")
-    delta = count_pairs(
-        expand_pairs(new_groups.select("g.*", F.col("new_members").alias("airlines")), keys, block_size=block_size)
-    )
+    pairs = expand_pairs(
+        new_groups.select("g.*", F.col("new_members").alias("airlines")), keys, block_size=block_size
+    ).select("flight_1", "flight_2")
     if old is not None:
         both = new_groups.join(group_members(old, keys, item, "old_members"), "g").select(
             "g.*", "new_members", "old_members"
         )
-        delta = delta.unionByName(
-            count_pairs(expand_cross_pairs(both, keys, "new_members", "old_members", block_size))
+        pairs = pairs.unionByName(
+            expand_cross_pairs(both, keys, "new_members", "old_members", block_size).select("flight_1", "flight_2")
         )
     previous = state.read("pairs")
     if previous is None:
         previous = spark.createDataFrame([], PAIR_SCHEMA)
     merged = (
-        previous.unionByName(delta.select("flight_1", "flight_2", F.col("common_origin").cast("long")))
+        previous.unionByName(pairs.select("flight_1", "flight_2", F.lit(1).cast("long").alias("common_origin")))
         .groupBy("flight_1", "flight_2")
         .agg(F.sum("common_origin").cast("long").alias("common_origin"))
     )
