@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.cooccurrence import airline_groups
 from flightlens.plans import flight_tables as ft
+from flightlens.plans.merge import group_members
 
 
 def plan_text(df) -> str:
@@ -53,3 +54,18 @@ def test_pair_counts_add_up_to_pairs_per_group(spark, sf_medium):
     expected = groups.agg(F.sum(F.col("airline_count") * (F.col("airline_count") - 1) / 2)).first()[0]
     got = ft.airline_pair_counts(spark, sf_medium).agg(F.sum("common_origin")).first()[0]
     assert got == expected
+
+
+def test_member_groups_join_without_a_new_shuffle(spark, sf_medium):
+    flights = spark.read.parquet(f"{sf_medium}/flight_records.parquet").select("FlightDate", "Origin", "Airline")
+    keys = ("FlightDate", "Origin")
+    left = group_members(flights.where(F.col("Airline") < "M"), keys, "Airline", "new_members")
+    right = group_members(flights.where(F.col("Airline") >= "M"), keys, "Airline", "old_members")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(left.join(right, "g"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
