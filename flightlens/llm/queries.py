@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import lines, packing, quality, warc
+from flightlens.llm import embedding_dedup, lines, near_dedup, packing, quality, toxicity, warc
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 
@@ -62,3 +62,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_stop_words",
         "n_capitals",
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from training."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    tagger = toxicity.train_tagger(*toxicity.labelled_sample(docs, labels.where(~held_out)))
+    return toxicity.score_toxicity(docs, tagger).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return embedding_dedup.similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), size=2)
