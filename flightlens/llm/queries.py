@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import embedding_dedup, lines, near_dedup, packing, quality, toxicity, warc
+from flightlens.llm import embedding_dedup, language_model, lines, mixing, near_dedup, packing, quality, toxicity, warc
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 
@@ -86,3 +86,17 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), size=2)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus; a seventh of the documents is held out from it."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_texts(docs, ~held_out, word_tokenizer())
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which all documents enter a mix that evens out their sources a little."""
+    placed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return placed.select("doc.doc_id", "doc.source", "place", "pass", "block")

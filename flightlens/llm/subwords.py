@@ -49,14 +49,18 @@ class WordEncoder:
         self.merge = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[bytes, bytes] = {}
 
-    def word(self, word: bytes) -> bytes:
+    def ids_of(self, word: bytes) -> bytes:
+        """The packed ids of one word, worked out anew."""
         text = word.decode("utf-8", "replace")
         if _PLAIN.fullmatch(text):
             text = unicodedata.normalize("NFC", text).lower()
             ids = [i for part in _PARTS.findall(text) for i in self.merge._encode_single_piece(part.encode() + _WORD_END)]
         else:
             ids = self.whole.encode(text, add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        return b"".join([i.to_bytes(4, "little") for i in ids])
+
+    def word(self, word: bytes) -> bytes:
+        packed = self.ids_of(word)
         if len(self.known) < self.REMEMBERED:
             self.known[word] = packed
         return packed
