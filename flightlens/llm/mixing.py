@@ -17,7 +17,7 @@ from flightlens.llm.text import whole_row
 #: Weights are whole numbers of places per cycle; the order of a cycle repeats.
 CYCLE = 1000
 #: Rows of a source that one task numbers.
-SECTION_ROWS = 50_000
+SECTION_ROWS = 5_000
 
 
 def cycle_order(parts: Column) -> Column:
