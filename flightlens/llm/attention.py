@@ -15,7 +15,7 @@ import numpy as np
 START, END = 49406, 49407
 IDS = 49408
 STRIP = 16  # ids scored together; each also sees the strip before its own
-WIDTH, CLASSES, OWN = 16, 64, 32
+WIDTH, CLASSES, OWN = 12, 48, 24
 
 
 def laid_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -80,9 +80,11 @@ class AttentionModel:
 
     def log_probabilities(self, ids: np.ndarray, opens: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target id after the ids up to its place; call ``prepared`` first."""
-        known = np.take(self.by_id, ids, axis=0)
-        q, kv = known[:, :, :WIDTH], known[:, :, WIDTH:]
-        kv = np.concatenate([np.concatenate([np.zeros_like(kv[:1]), kv[:-1]]), kv], axis=1)
+        known = np.zeros((len(ids) + 1, STRIP, self.by_id.shape[1]), np.float32)
+        np.take(self.by_id, ids, axis=0, out=known[1:], mode="clip")
+        q = known[1:, :, :WIDTH]
+        two_strips = (len(ids), 2 * STRIP, known.shape[2])
+        kv = np.lib.stride_tricks.as_strided(known, two_strips, known.strides, writeable=False)[:, :, WIDTH:]
         scores = np.matmul(q, kv[:, :, :WIDTH].transpose(0, 2, 1))
         scores += self.reach
         scores = _raised(scores)
@@ -143,7 +145,7 @@ def _classes(texts: list[np.ndarray], counts: np.ndarray, rng: np.random.Generat
     return classes
 
 
-def train_attention(texts: list[np.ndarray], steps: int = 600, strips: int = 128, seed: int = 5) -> AttentionModel:
+def train_attention(texts: list[np.ndarray], steps: int = 1000, strips: int = 128, seed: int = 5) -> AttentionModel:
     """Fits the model to texts given as id arrays, by adaptive gradient steps on random runs of strips."""
     rng = np.random.default_rng(seed)
     texts = [np.r_[START, ids, END] for ids in texts] or [np.array([START, END])]

@@ -88,14 +88,15 @@ class _Words:
             at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
             self.hashes[first:n] = hashes
             self.seen[first:n] = np.where(self.common[at] == hashes, self.counts[at], -1)
-            for i, w in enumerate(new, first):
-                packed = np.frombuffer(self.encode(w), "<u4")
-                self.ids = self._room(self.ids, self.used + len(packed))
-                self.ids[self.used : self.used + len(packed)] = packed
-                self.starts[i], self.sizes[i] = self.used, len(packed)
-                self.used += len(packed)
-                self.index[w] = i
-            rows = list(map(self.index.get, words))
+            packed = [self.encode(w) for w in new]
+            self.sizes[first:n] = sizes = np.array([len(p) for p in packed]) // 4
+            self.starts[first:n] = self.used + np.cumsum(sizes) - sizes
+            ids = np.frombuffer(b"".join(packed), "<u4")
+            self.ids = self._room(self.ids, self.used + len(ids))
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.used += len(ids)
+            self.index.update(zip(new, range(first, n)))
+            rows = [self.index[w] if r is None else r for w, r in zip(words, rows)]
         return np.array(rows, np.int64)
 
 
@@ -149,7 +150,8 @@ def score_texts(
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     floor = n_all / COMMON
     common = counts.where((F.col("n") > floor) | (F.col("word") == END_HASH)).toPandas().sort_values("word")
-    chosen = docs.where(learnt & F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(sample)
+    chosen = docs.where(learnt).select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
+    chosen = docs.where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("text")
     encode = word_encoder(tokenizer)
     texts = [np.frombuffer(encode(r["text"].encode()), "<u4").astype(np.int64) for r in chosen.collect()]
     shared = spark.sparkContext.broadcast(
@@ -180,7 +182,7 @@ def score_texts(
                 yield len(r) + 1, int((seen > 0).sum()), np.log10(base).sum(), mixed, words.hashes[r[rare]], mine[:-1][rare]
 
         for batch in batches:
-            if len(words.index) > 1_000_000:
+            if len(words.index) > 1_500_000:
                 words.clear()
             out, waiting, size = [], [], 0
             for text in batch.column(1):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 
 import regex
 import tiktoken
@@ -46,18 +47,22 @@ class WordEncoder:
             if token not in special:
                 stem = token.removesuffix("</w>")
                 ranks[bytes(symbol[c] for c in stem) + (_WORD_END if stem != token else b"")] = rank
-        self.merge = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        merges = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.merge = merges._core_bpe.encode_single_piece
         self.known: dict[bytes, bytes] = {}
 
     def ids_of(self, word: bytes) -> bytes:
         """The packed ids of one word, worked out anew."""
         text = word.decode("utf-8", "replace")
-        if _PLAIN.fullmatch(text):
+        if word.isascii() and b"<" not in word:
+            text = text.lower()
+        elif _PLAIN.fullmatch(text):
             text = unicodedata.normalize("NFC", text).lower()
-            ids = [i for part in _PARTS.findall(text) for i in self.merge._encode_single_piece(part.encode() + _WORD_END)]
         else:
-            ids = self.whole.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        if text.isalpha():
+            return array("I", self.merge(text.encode() + _WORD_END)).tobytes()
+        return array("I", [i for part in _PARTS.findall(text) for i in self.merge(part.encode() + _WORD_END)]).tobytes()
 
     def word(self, word: bytes) -> bytes:
         packed = self.ids_of(word)
