@@ -81,8 +81,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0, date: str = "1970
 
 
 def write_archives(records: DataFrame, folder: str) -> None:
-    """Writes ``value`` to one gzip stream per task; every record ends with two line breaks."""
-    records.write.option("lineSep", END).option("compression", "gzip").text(folder)
+    """Writes ``value`` to one gzip stream per task, lightly compressed; every record ends with two line breaks."""
+    records.write.option("lineSep", END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(folder)
 
 
 def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -139,13 +139,13 @@ def _records(stream: _Stream) -> Iterator[tuple[dict[str, str], bytes]]:
             yield fields, header + stream.take(int(fields["content-length"]) + len(END))
 
 
-def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
+def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 3) -> DataFrame:
     """Rewrites each gzip file in ``source`` to ``target`` record by record and returns the offset index.
 
     A file is one task's work and streams through it: memory holds one record. Each
     output file appears under its name only when complete, with its index
     (``<file>.idx``, a JSON row per record) beside it, so a lost task is simply run
-    again. ``target`` must be a folder that all tasks reach. No files give no rows.
+    again. ``target`` must be a folder that all tasks reach. ``level`` is gzip's. No files give no rows.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
     files = files.repartition(max(1, len(files.inputFiles())))
@@ -161,7 +161,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
                 attempt, compression=None
             ) as out:
                 for fields, record in _records(_Stream(file)):
-                    gzip = zlib.compressobj(6, zlib.DEFLATED, 31)
+                    gzip = zlib.compressobj(level, zlib.DEFLATED, 31)
                     member = gzip.compress(record) + gzip.flush()
                     out.write(member)
                     index.append((archive, fields.get("warc-record-id"), offset, len(member)))
