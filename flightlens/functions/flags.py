@@ -23,8 +23,17 @@ def trim_space(c: Column | str) -> Column:
     """Text with white space removed from both ends (NULL stays NULL)."""
     return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
-def _word_or_number(c: Column | str, word: str, number: float) -> Column:
-    """Trimmed text equals ``word`` (any case) or reads as ``number``.
+#: A decimal number as data files write it; Spark's cast alone also takes Java forms such as 1d and 0x1p0.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number(text: Column) -> Column:
+    """The text as a double, or NULL unless it is a plain decimal number."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
+def _word_or_number(c: Column | str, word: str, value: float) -> Column:
+    """Trimmed text equals ``word`` (any case) or reads as ``value``.
 
     The spellings ``true`` and ``false`` are settled without the numeric cast,
     which is the costly part for non-numeric text; only other text is parsed.
@@ -32,7 +41,7 @@ def _word_or_number(c: Column | str, word: str, number: float) -> Column:
     t = trim_space(c)
     low = F.lower(t)
     return F.coalesce(
-        F.when(low.isin("true", "false"), low == F.lit(word)).otherwise(t.try_cast("double") == F.lit(number)),
+        F.when(low.isin("true", "false"), low == F.lit(word)).otherwise(number(t) == F.lit(value)),
         F.lit(False),
     )
 

@@ -27,10 +27,12 @@ def parse_document(content: Column) -> Column:
 
     Spark's parser stops after the first complete value, so the text is parsed
     inside brackets: a second value or trailing text makes that fail or yield
-    more than one element, and the one element is the document.
+    more than one element, and the one element is the document. Trailing text
+    that itself closes the bracket is caught by parsing it inside braces too.
     """
     wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+    braced = F.try_parse_json(F.concat(F.lit('{"d":'), content, F.lit("}")))
+    return F.when((F.size(wrapped) == 1) & braced.isNotNull(), F.get(wrapped, F.lit(0)))
 
 
 def _type_of(v: Column, path: str) -> Column:
@@ -67,7 +69,8 @@ def pair_report_ok(doc: Column) -> Column:
             F.startswith(F.schema_of_variant(x), F.lit("OBJECT<"))
             & (_type_of(x, "$.flight_1") == F.lit("STRING"))
             & (_type_of(x, "$.flight_2") == F.lit("STRING"))
-            & _is_integral(_type_of(x, "$.common_origin")),
+            & _is_integral(_type_of(x, "$.common_origin"))
+            & F.try_variant_get(x, "$.common_origin", "bigint").isNotNull(),
             F.lit(False),
         ),
     )

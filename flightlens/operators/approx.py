@@ -21,7 +21,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    """Estimated distinct values; the prefix makes the sketch count empty text, which it would skip."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col).cast("string")), lg_k))
 
 
 def distinct_tails_by_airline(flights: DataFrame) -> DataFrame:

@@ -14,32 +14,38 @@ from pyspark.sql import functions as F
 from flightlens.functions.flags import flag_is_true
 
 
-def consecutive_legs(flights: DataFrame) -> DataFrame:
-    """Pairs of consecutive flown legs of one aircraft on one date, with both delays."""
-    flown = flights.where(
-        F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull() & ~flag_is_true("Cancelled")
-    ).select("Airline", "Tail_Number", "FlightDate", "CRSDepTime", "Flight_Number", "DepDelay", "ArrDelay", "ingested_at")
-    latest = flown.groupBy("Tail_Number", "FlightDate", "CRSDepTime", "Flight_Number").agg(
-        F.max_by(F.struct("Airline", "DepDelay", "ArrDelay"), F.col("ingested_at")).alias("r")
-    ).select("Tail_Number", "FlightDate", "CRSDepTime", "Flight_Number", "r.*")
-    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy("CRSDepTime", "Flight_Number")
+def consecutive_legs(movements: DataFrame) -> DataFrame:
+    """Pairs of flown legs of one aircraft on one date where the second starts at the first one's destination.
+
+    The latest message about a leg counts; legs it calls cancelled are left out
+    only then, so an earlier message cannot bring them back.
+    """
+    latest = (
+        movements.where(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull())
+        .groupBy("Tail_Number", "FlightDate", "CRSDepTime", "Origin", "Dest")
+        .agg(F.max_by(F.struct("Airline", "Cancelled", "DepDelay", "ArrDelay"), F.struct("ingested_at", "message_id")).alias("r"))
+        .select("Tail_Number", "FlightDate", "CRSDepTime", "Origin", "Dest", "r.*")
+        .where(~flag_is_true("Cancelled"))
+    )
+    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy("CRSDepTime", "Origin", "Dest")
     return latest.select(
         "Airline",
         "Tail_Number",
         "FlightDate",
+        (F.lag("Dest").over(w) == F.col("Origin")).alias("connected"),
         F.lag("ArrDelay").over(w).alias("prev_arr_delay"),
         F.col("DepDelay").alias("next_dep_delay"),
-    ).where(F.col("prev_arr_delay").isNotNull() & F.col("next_dep_delay").isNotNull())
+    ).where("connected and prev_arr_delay is not null and next_dep_delay is not null").drop("connected")
 
 
-def delay_propagation(flights: DataFrame) -> DataFrame:
+def delay_propagation(movements: DataFrame) -> DataFrame:
     """Per airline: linked leg pairs, mean delays, share of late arrivals passed on, and the carry slope.
 
     ``carry_slope`` is the least-squares slope of next departure delay on the
     previous arrival delay; ``carried_share`` is, among pairs whose first leg
     arrived 15+ minutes late, the share whose next leg also left 15+ minutes late.
     """
-    pairs = consecutive_legs(flights)
+    pairs = consecutive_legs(movements)
     x, y = F.col("prev_arr_delay"), F.col("next_dep_delay")
     late = x >= 15
     return pairs.groupBy(F.col("Airline").alias("airline")).agg(

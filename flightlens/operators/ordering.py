@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", partitions: int = 64) -> DataFrame:
     """Adds ``name`` = 1, 2, ... in the total order ``order``.
 
     Rows are range-partitioned by the order (partition ids follow the ranges),
     numbered inside each partition, and shifted by the row counts of all
-    earlier partitions, which is one number per partition.
+    earlier partitions, which is one number per partition. The ranges are drawn
+    from a sample, so they are written once and both uses read the same ones.
     """
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

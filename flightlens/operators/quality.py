@@ -66,7 +66,7 @@ def _column_profile(table: DataFrame, name: str, kind: str) -> DataFrame:
     nan = F.coalesce(F.isnan(v), F.lit(False)) if kind in ("double", "float") else F.lit(False)
     return per_value.agg(
         F.lit(name).alias("column_name"),
-        F.sum("cnt").cast("long").alias("total"),
+        F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("total"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("nulls"),
         F.coalesce(F.sum(F.when(blank, F.col("cnt"))), F.lit(0)).cast("long").alias("blanks"),
         F.coalesce(F.sum(F.when(nan, F.col("cnt"))), F.lit(0)).cast("long").alias("nans"),

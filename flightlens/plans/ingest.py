@@ -34,11 +34,11 @@ def read_ingested_lines(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def parsed_lines_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/quarantined=false")
+    return spark.read.parquet(out_path).where("quarantined = false").drop("quarantined")
 
 
 def quarantined_lines_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/quarantined=true")
+    return spark.read.parquet(out_path).where("quarantined = true").drop("quarantined")
 
 
 def ingest_flight_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
@@ -54,11 +54,11 @@ def ingest_flight_csv(spark: SparkSession, csv_path: str, out_path: str) -> Data
 
 
 def flight_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/flag_error=false")
+    return spark.read.parquet(out_path).where("flag_error = false").drop("flag_error")
 
 
 def flag_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/flag_error=true")
+    return spark.read.parquet(out_path).where("flag_error = true").drop("flag_error")
 
 
 def flight_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

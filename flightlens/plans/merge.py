@@ -35,7 +35,7 @@ def merge_pair_batch(
     spark: SparkSession,
     state_root: str,
     rows: DataFrame,
-    batch_id: str,
+    batch_id: str | list[str],
     keys: Sequence[str] = ("FlightDate", "Origin"),
     item: str = "Airline",
     block_size: int = BLOCK_SIZE,
@@ -47,10 +47,11 @@ def merge_pair_batch(
     Repeated rows, re-delivered rows and re-applied batches add nothing.
     New and stored members meet as one sorted list per group on each side,
     and lists longer than ``block_size`` are expanded block by block, so a
-    hot group's pairs never run in one task.
+    hot group's pairs never run in one task. ``batch_id`` may name several
+    batches whose rows are merged at once; they count as applied together.
     """
     state = VersionedState(spark, state_root)
-    if state.applied(batch_id):
+    if all(map(state.applied, [batch_id] if isinstance(batch_id, str) else batch_id)):
         return current_pairs(spark, state_root)
     cols = [*keys, item]
     batch = rows.where(F.col(item).isNotNull()).select(*cols).distinct()
@@ -97,25 +98,14 @@ def group_members(members: DataFrame, keys: Sequence[str], item: str, name: str)
     return members.groupBy(F.struct(*keys).alias("g")).agg(F.sort_array(F.collect_set(item)).alias(name))
 
 
-def rows_meeting(stored: DataFrame, batch: DataFrame, column: str, max_values: int = 20_000) -> DataFrame:
+def rows_meeting(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` value occurs in ``batch``: the only ones a merge on it can meet.
 
-    A batch of flights touches few distinct dates (the calendar bounds them),
-    so its values go into the plan as a literal set: stored rows of other
-    dates are dropped in the scan, before the shuffle, instead of the whole
-    history being shuffled for every batch. Member files are written sorted
-    on the keys, so Parquet can also skip row groups outside the batch's
-    dates. NULL matches NULL, as in the merge condition. Past ``max_values``
-    distinct values the stored table is used whole.
+    The batch's range of values reaches the Parquet scan, where member files are
+    sorted on the keys; a semi-join then keeps its exact values. NULL matches NULL.
     """
-    values = [r[0] for r in batch.select(column).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        return stored
-    present = [v for v in values if v is not None]
-    keep = F.col(column).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        keep = keep | F.col(column).isNull()
-    return stored.where(keep)
+    near, values = rows_in_range(stored, batch, column), batch.select(column).distinct()
+    return near.join(values, near[column].eqNullSafe(values[column]), "left_semi")
 
 
 def rows_in_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -232,27 +222,38 @@ def batch_keys(df: DataFrame, ts_col: str, batch_days: int) -> list[int]:
     return [] if lo is None else list(range(lo, hi + 1))
 
 
-def in_batch(ts_col: str, batch_days: int, key: int) -> F.Column:
-    """Rows of period ``key``, as a range on the raw column so the scan can skip row groups."""
-    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=key * batch_days)
+def in_batch(ts_col: str, batch_days: int, key: int, first_day: int = 0) -> F.Column:
+    """Rows of period ``key`` counted from ``first_day``, as a range on the raw column so the scan can skip row groups."""
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=first_day + key * batch_days)
     end = start + dt.timedelta(days=batch_days)
     return (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
 
 
-def pair_counts_merge(spark: SparkSession, data_dir: str, batch_days: int = 182) -> DataFrame:
-    """Merge the stored flights into a fresh pair-count state, one load period at a time.
+def merge_pending_days(spark: SparkSession, state_root: str, flights: DataFrame, days: Sequence[int]) -> DataFrame:
+    """Merge the flights loaded on those of ``days`` (UTC, since 1970) not applied yet, in one commit."""
+    state = VersionedState(spark, state_root)
+    pending = [day for day in days if not state.applied(f"load-{day}")]
+    if not pending:
+        return current_pairs(spark, state_root)
+    rows = flights.where(in_batch("ingested_at", pending[-1] - pending[0] + 1, 0, pending[0]))
+    if pending != list(range(pending[0], pending[-1] + 1)):
+        rows = rows.where(F.unix_date(utc_date("ingested_at")).isin(pending))
+    return merge_pair_batch(spark, state_root, rows, [f"load-{day}" for day in pending])
 
-    Batches are the rows loaded in each ``batch_days``-wide period of
-    ``ingested_at``; the first batch is applied twice to show that a re-applied
-    batch changes nothing. The result equals a full recount.
+
+def pair_counts_merge(spark: SparkSession, data_dir: str, single_days: int = 2) -> DataFrame:
+    """Bring a fresh pair-count state up to date with the stored flights, by day of loading.
+
+    All days that are waiting go into one commit, each recorded as a batch of its
+    own; the last ``single_days`` are merged one by one, as a daily run would. The
+    result equals a full recount after every commit.
     """
     flights = read_table(spark, data_dir, "flight_records")
     root = scratch_path(spark, "pair-counts-state")
-    keys = batch_keys(flights, "ingested_at", batch_days)
-    for key in keys:
-        merge_pair_batch(spark, root, flights.where(in_batch("ingested_at", batch_days, key)), f"load-{key}")
-    if keys:
-        merge_pair_batch(spark, root, flights.where(in_batch("ingested_at", batch_days, keys[0])), f"load-{keys[0]}")
+    days = batch_keys(flights, "ingested_at", 1)
+    merge_pending_days(spark, root, flights, days[:-single_days])
+    for day in days[-single_days:]:
+        merge_pending_days(spark, root, flights, [day])
     return current_pairs(spark, root)
 
 

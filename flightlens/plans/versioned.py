@@ -49,7 +49,7 @@ class VersionedState:
         if not self._loaded:
             seqs = self._committed_sequences()
             if seqs:
-                self._latest = json.loads(_read_text(self.spark, f"{self.root}/{LOG}/{seqs[-1]:010d}.json"))
+                self._latest = json.loads(read_text(self.spark, f"{self.root}/{LOG}/{seqs[-1]:010d}.json"))
             else:
                 self._latest = {"seq": 0, "batches": [], "tables": {}}
             self._loaded = True
@@ -86,13 +86,13 @@ class VersionedState:
         self.spark.read.parquet(*folders).write.parquet(merged)
         return [merged]
 
-    def commit(self, batch_id: str, tables: dict) -> dict:
-        """Record a new state naming ``tables``; ``batch_id`` joins the applied batches.
+    def commit(self, batch_id: str | list[str], tables: dict) -> dict:
+        """Record a new state naming ``tables``; ``batch_id`` (one or several) joins the applied batches.
 
         Fails if another writer committed the same sequence number first.
         """
         prev = self.latest()
-        entry = {"seq": prev["seq"] + 1, "batches": prev["batches"] + [batch_id], "tables": tables}
+        entry = {"seq": prev["seq"] + 1, "batches": prev["batches"] + ([batch_id] if isinstance(batch_id, str) else batch_id), "tables": tables}
         final = f"{self.root}/{LOG}/{entry['seq']:010d}.json"
         staging = f"{self.root}/{LOG}/_staging-{uuid.uuid4().hex}"
         _write_text(self.spark, staging, json.dumps(entry))
@@ -113,7 +113,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop_path(spark, path)
     stream = fs.open(p)
     try:

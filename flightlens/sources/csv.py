@@ -69,7 +69,8 @@ def _typed(spark_type: str, raw: F.Column) -> F.Column:
         return flag_boolean(raw)
     if spark_type == "date":
         return F.coalesce(F.try_to_date(raw, "yyyy-MM-dd"), F.to_date(raw.try_cast("timestamp")))
-    return raw.try_cast(spark_type)
+    java_suffix = trim_space(raw).rlike(r"(?i)^[+-]?(0x.*|[0-9.].*[df])$")
+    return F.when(~java_suffix, raw.try_cast(spark_type))
 
 
 def normalize_flights(raw: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 Progress lives in the query's checkpoint folder; outputs are either Spark's
 exactly-once file sink or a versioned state (``plans.versioned``) written from
-``foreachBatch`` with the epoch id as the batch id, so a restarted query
+``foreachBatch`` with query and epoch as the batch id, so a restarted query
 neither loses nor double-counts a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +19,8 @@ from flightlens.functions.report_shapes import REPORTS
 from flightlens.functions.times import utc_date
 from flightlens.operators.jobs import OBSERVATION_COLUMNS, distinct_observations, polling_sessions
 from flightlens.operators.reports import file_parts
-from flightlens.plans.merge import merge_pair_batch, merge_status_batch, null_safe_equal
-from flightlens.plans.versioned import VersionedState
+from flightlens.plans.merge import merge_pair_batch, merge_status_batch, null_safe_equal, rows_in_range
+from flightlens.plans.versioned import VersionedState, read_text
 from flightlens.sources.lines import line_triples
 
 SECONDS_PER_DAY = 86_400
@@ -30,33 +32,27 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return w.start()
 
 
-def versioned_snapshot(state_root: str, name: str):
-    """A ``foreachBatch`` function storing each micro-batch output as the table's new version."""
+def batch_name(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    """Names a micro-batch by its query and epoch.
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        state = VersionedState(batch.sparkSession, state_root)
-        if state.applied(f"epoch-{epoch_id}"):
-            return
-        path = state.new_path(name)
-        batch.write.parquet(path)
-        state.commit(f"epoch-{epoch_id}", {name: path})
-
-    return write
+    Epochs count from 0 again under a new checkpoint; the query's own id, kept in
+    its checkpoint, tells those batches from the ones an earlier query applied.
+    """
+    query = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+    return f"{query}-{epoch_id}"
 
 
-def versioned_upsert(state_root: str, name: str, keys: tuple[str, ...]):
-    """A ``foreachBatch`` function replacing the rows of the updated keys in a stored table."""
+def versioned_snapshot(state_root: str, name: str, checkpoint: str):
+    """A ``foreachBatch`` function storing each micro-batch output as the table's new version."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        state = VersionedState(spark, state_root)
-        if state.applied(f"epoch-{epoch_id}"):
+        state = VersionedState(batch.sparkSession, state_root)
+        named = batch_name(batch.sparkSession, checkpoint, epoch_id)
+        if state.applied(named):
             return
-        previous = state.read(name)
-        merged = batch if previous is None else previous.join(batch, list(keys), "left_anti").unionByName(batch)
         path = state.new_path(name)
-        merged.write.parquet(path)
-        state.commit(f"epoch-{epoch_id}", {name: path})
+        batch.write.parquet(path)
+        state.commit(named, {name: path})
 
     return write
 
@@ -72,7 +68,7 @@ def line_pair_counts_stream(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         merge_pair_batch(
-            batch.sparkSession, state_root, line_triples(batch), f"epoch-{epoch_id}", ("flight_date", "origin"), "airline"
+            batch.sparkSession, state_root, line_triples(batch), batch_name(batch.sparkSession, checkpoint, epoch_id), ("flight_date", "origin"), "airline"
         )
 
     return _start(lines.writeStream.foreachBatch(apply), checkpoint, available_now)
@@ -82,7 +78,7 @@ def job_state_stream(events: DataFrame, state_root: str, checkpoint: str, availa
     """Keep every job's current state as status observations arrive."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_status_batch(batch.sparkSession, state_root, batch, f"epoch-{epoch_id}")
+        merge_status_batch(batch.sparkSession, state_root, batch, batch_name(batch.sparkSession, checkpoint, epoch_id))
 
     return _start(events.writeStream.foreachBatch(apply), checkpoint, available_now)
 
@@ -114,7 +110,7 @@ def daily_cancellations_stream(
         F.count(F.lit(1)).alias("flights"), F.count_if(flag_is_true("Cancelled")).alias("cancelled")
     )
     q_counts = _start(
-        counts.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "daily")),
+        counts.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "daily", f"{checkpoint_root}/daily")),
         f"{checkpoint_root}/daily",
         available_now,
     )
@@ -133,27 +129,33 @@ def report_audit_stream(files: DataFrame, state_root: str, checkpoint: str, avai
         F.max_by(F.struct("content", "generation", "updated_at"), F.struct("updated_at", "generation")).alias("f")
     ).select("base_path", "report", "f.content", "f.generation", "f.updated_at")
     return _start(
-        latest.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "latest")),
+        latest.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "latest", checkpoint)),
         checkpoint,
         available_now,
     )
 
 
-def flight_dedup_stream(
-    flights: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    columns: tuple[str, ...],
-    horizon: str = "1 day",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Forward each distinct flight row once; copies seen within ``horizon`` of load time are dropped.
+def flight_dedup_stream(flights: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each distinct flight row once in the stored table ``flights``, however late it arrives.
 
-    Copies share ``ingested_at``, which is the event time, so the watermark
-    bounds the dedup state to rows loaded within the horizon.
+    Copies share ``ingested_at``, so a micro-batch is compared with the stored rows
+    of its own range of load times only. No row is dropped for its age.
     """
-    distinct = flights.withWatermark("ingested_at", horizon).dropDuplicates(flights.columns).select(*columns)
-    return _start(distinct.writeStream.format("parquet").option("path", out_path), checkpoint, available_now)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        state = VersionedState(batch.sparkSession, state_root)
+        named = batch_name(batch.sparkSession, checkpoint, epoch_id)
+        if state.applied(named):
+            return
+        fresh, stored = batch.distinct(), state.read("flights")
+        if stored is not None:
+            near = rows_in_range(stored, batch, "ingested_at")
+            fresh = fresh.join(near, null_safe_equal(fresh, near, batch.columns), "left_anti")
+        path = state.new_path("flights")
+        fresh.write.parquet(path)
+        state.commit(named, {"flights": state.appended("flights", path)})
+
+    return _start(flights.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def ingest_volume_hourly_stream(
@@ -167,7 +169,7 @@ def ingest_volume_hourly_stream(
         F.max(lag).cast("int").alias("max_lag_days"),
     ).select(F.col("w.start").alias("window_start"), "rows", "null_dates", "max_lag_days")
     return _start(
-        hourly.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "hourly")),
+        hourly.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "hourly", checkpoint)),
         checkpoint,
         available_now,
     )
@@ -190,7 +192,8 @@ def job_run_sessions_stream(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         state = VersionedState(spark, state_root)
-        if state.applied(f"epoch-{epoch_id}"):
+        named = batch_name(spark, checkpoint, epoch_id)
+        if state.applied(named):
             return
         fresh = distinct_observations(batch)
         stored = state.read("observations")
@@ -206,6 +209,6 @@ def job_run_sessions_stream(
         sessions = recomputed if previous is None else previous.join(touched, "job_id", "left_anti").unionByName(recomputed)
         sessions_path = state.new_path("sessions")
         sessions.write.parquet(sessions_path)
-        state.commit(f"epoch-{epoch_id}", {"observations": obs_paths, "sessions": sessions_path})
+        state.commit(named, {"observations": obs_paths, "sessions": sessions_path})
 
     return _start(events.writeStream.foreachBatch(apply), checkpoint, available_now)

@@ -150,18 +150,6 @@ def test_sessions_split_on_gaps_longer_than_silence(spark):
     assert got == [(t, 2, "RUNNING"), (t + dt.timedelta(minutes=61), 1, "DONE")]
 
 
-def test_auc_matches_pairwise_count(spark):
-    from flightlens.operators.models import area_under_roc
-
-    rnd = random.Random(11)
-    rows = [(float(rnd.randint(0, 40)) / 40, float(rnd.random() < 0.3)) for _ in range(600)]
-    pos = [s for s, y in rows if y == 1.0]
-    neg = [s for s, y in rows if y == 0.0]
-    expected = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    df = spark.createDataFrame(rows, "score double, label double")
-    assert area_under_roc(df, partitions=7) == pytest.approx(expected, rel=1e-12)
-
-
 def test_global_row_number_is_a_total_order(spark):
     from flightlens.operators.ordering import global_row_number
 

@@ -12,6 +12,7 @@ def test_cancellation_model_ranks_held_out_flights(spark, data_root):
     row = nt.cancellation_model(spark, f"{data_root}/sf0.01").first()
     assert row.train_rows > 0 and row.test_rows > 0
     assert row.test_auc >= 0.6
+    assert set(models.CANCELLATION_FEATURES) == {"airline", "origin", "dest", "month", "weekday", "hour"}
 
 
 def test_airtime_model_fits_held_out_flights(spark, data_root):
@@ -32,19 +33,22 @@ def test_profile_clusters_cover_every_airline_once(spark, data_root):
 def test_delay_pairs_follow_each_aircraft_day(spark):
     d = dt.date(2022, 3, 1)
     t = dt.datetime(2022, 3, 2)
-    # Made-up legs: two aircraft, one cancelled leg, one re-delivered leg.
+    later = t + dt.timedelta(days=1)
+    # Made-up messages: a corrected leg, one cancelled by its later message, and a gap between airports.
     legs = [
-        ("A", "N1", d, 800, 1, 5.0, 20.0, "False", t),
-        ("A", "N1", d, 1200, 2, 25.0, 10.0, "False", t),
-        ("A", "N1", d, 1200, 2, 30.0, 12.0, "False", t + dt.timedelta(days=1)),
-        ("A", "N1", d, 1600, 3, 15.0, 0.0, "False", t),
-        ("A", "N1", d, 1400, 9, 99.0, 99.0, "True", t),
-        ("B", "N2", d, 900, 4, 0.0, 40.0, "False", t),
-        ("B", "N2", d + dt.timedelta(days=1), 900, 5, 50.0, 0.0, "False", t),
+        (1, "A", "N1", d, 800, "X", "Y", 5.0, 20.0, "False", t),
+        (2, "A", "N1", d, 1200, "Y", "Z", 25.0, 10.0, "False", t),
+        (3, "A", "N1", d, 1200, "Y", "Z", 30.0, 12.0, "False", later),
+        (4, "A", "N1", d, 1400, "Z", "W", 99.0, 99.0, "False", t),
+        (5, "A", "N1", d, 1400, "Z", "W", None, None, "True", later),
+        (6, "A", "N1", d, 1600, "Z", "X", 15.0, 0.0, "False", t),
+        (7, "A", "N1", d, 1900, "Y", "X", 70.0, 0.0, "False", t),
+        (8, "B", "N2", d, 900, "X", "Y", 0.0, 40.0, "False", t),
+        (9, "B", "N2", d + dt.timedelta(days=1), 900, "Y", "X", 50.0, 0.0, "False", t),
     ]
     schema = (
-        "Airline string, Tail_Number string, FlightDate date, CRSDepTime int, Flight_Number bigint, "
-        "DepDelay double, ArrDelay double, Cancelled string, ingested_at timestamp"
+        "message_id long, Airline string, Tail_Number string, FlightDate date, CRSDepTime int, Origin string, "
+        "Dest string, DepDelay double, ArrDelay double, Cancelled string, ingested_at timestamp"
     )
     pairs = delays.consecutive_legs(spark.createDataFrame(legs, schema)).collect()
     assert sorted((r.Airline, r.prev_arr_delay, r.next_dep_delay) for r in pairs) == [("A", 12.0, 15.0), ("A", 20.0, 30.0)]

@@ -46,10 +46,21 @@ def test_dedup_stream_forwards_each_row_once(spark, tmp_path):
         (None, None, None, t),
     ]
     source = _stream(spark, rows, FLIGHT_SCHEMA, str(tmp_path / "src"), [[0, 3], [1, 2, 4]])
-    out = str(tmp_path / "out")
-    jobs.flight_dedup_stream(source, out, str(tmp_path / "ck"), ("FlightDate", "Airline", "Cancelled", "ingested_at")).awaitTermination()
-    got = sorted(spark.read.parquet(out).collect(), key=lambda r: (r.ingested_at, str(r.Airline)))
-    assert len(got) == 3
+    state = str(tmp_path / "state")
+    jobs.flight_dedup_stream(source, state, str(tmp_path / "ck")).awaitTermination()
+    got = jobs.read_state_table(spark, state, "flights").collect()
+    assert len(got) == len(set(got)) == 3
+
+
+def test_late_rows_and_a_new_checkpoint_lose_nothing(spark, tmp_path):
+    t = dt.datetime(2022, 3, 2, 10)
+    rows = [(dt.date(2022, 3, 1), str(i), "False", t - dt.timedelta(days=40 * i)) for i in range(4)]
+    source = _stream(spark, rows, FLIGHT_SCHEMA, str(tmp_path / "src"), [[0], [1, 2]])
+    state = str(tmp_path / "state")
+    jobs.flight_dedup_stream(source, state, str(tmp_path / "ck")).awaitTermination()
+    later = _stream(spark, rows, FLIGHT_SCHEMA, str(tmp_path / "later"), [[3, 0]])
+    jobs.flight_dedup_stream(later, state, str(tmp_path / "new-ck")).awaitTermination()
+    assert sorted(r.Airline for r in jobs.read_state_table(spark, state, "flights").collect()) == list("0123")
 
 
 def test_hourly_volume_windows(spark, tmp_path):
