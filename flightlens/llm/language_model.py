@@ -22,7 +22,7 @@ from flightlens.llm.subwords import word_encoder
 from flightlens.session import checkpoint_root
 
 #: A word is sent to every task if it is one in so many training tokens; there can be no more such words.
-COMMON = 300_000
+COMMON = 600_000
 END_HASH = -1
 SCORED_TOGETHER = 1 << 14
 #: Shares that the attention model may have in the mix; each text weighs all of them by how well they predict it.
