@@ -30,17 +30,15 @@ def dedup_rows(flights: DataFrame) -> DataFrame:
 def latest_legs(flights: DataFrame, key=LEG_KEY) -> DataFrame:
     """One row per flight leg: the latest delivery, with the number of distinct deliveries.
 
-    Stage one collapses exact copies per (leg, ingested_at); stage two keeps the
-    latest delivery per leg.
+    One grouping on the leg, combined before the shuffle. Only load times are
+    gathered per leg, and there are no more of these than loads.
     """
-    rest = ("Cancelled", "Diverted", "DepTime", "AirTime")
-    per_delivery = flights.groupBy(*key, "ingested_at").agg(
-        F.any_value(F.struct(*rest)).alias("r")
+    rest = ("Cancelled", "Diverted", "DepTime", "AirTime", "ingested_at")
+    loaded = F.struct("ingested_at")  # a missing load time counts as the earliest
+    legs = flights.groupBy(*key).agg(
+        F.max_by(F.struct(*rest), loaded).alias("latest"), F.size(F.collect_set(loaded)).cast("long").alias("deliveries")
     )
-    return per_delivery.groupBy(*key).agg(
-        F.max_by(F.struct("ingested_at", "r"), F.col("ingested_at")).alias("w"),
-        F.count(F.lit(1)).alias("deliveries"),
-    ).select(*key, *[F.col(f"w.r.{c}").alias(c) for c in rest], F.col("w.ingested_at").alias("ingested_at"), "deliveries")
+    return legs.select(*key, *[f"latest.{c}" for c in rest], "deliveries")
 
 
 def late_rows_by_load_day(flights: DataFrame, late_after_days: int = 7) -> DataFrame:

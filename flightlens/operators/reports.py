@@ -101,6 +101,15 @@ def audit_latest(expected: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def audit_states(expected: DataFrame, states: DataFrame) -> DataFrame:
+    """Expected (run, report) rows with their known ``state``, missing where there is none, and the run's outcome."""
+    known = expected.join(states.select("base_path", "report", "state"), ["base_path", "report"], "left").withColumn(
+        "state", F.coalesce("state", F.lit("missing"))
+    )
+    ok = F.min(F.col("state") == F.lit("ok")).over(Window.partitionBy("base_path"))
+    return known.select("base_path", "report", "state", ok.alias("run_ok"))
+
+
 def audit_reports(submissions: DataFrame, files: DataFrame) -> DataFrame:
     """ok / missing / invalid for both reports of every accepted run, and whether the run succeeded."""
     return audit_latest(run_reports(submissions), latest_report_files(files)).select(

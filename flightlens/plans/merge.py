@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.times import utc_date
 from flightlens.operators.cooccurrence import BLOCK_SIZE, expand_cross_pairs, expand_pairs
 from flightlens.operators.jobs import FINAL_STATES, OBSERVATION_COLUMNS, distinct_observations, state_rank
-from flightlens.plans.versioned import VersionedState
+from flightlens.plans.versioned import VersionedState, buckets_of
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 
@@ -154,7 +154,10 @@ def _ranked(prefix: str) -> F.Column:
 
 
 def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch of status observations into the stored job state table and return it."""
+    """Merge a batch of status observations into the stored job state table and return it.
+
+    Jobs are stored in hash buckets; only buckets with a job of the batch are read and rewritten.
+    """
     state = VersionedState(spark, state_root)
     if state.applied(batch_id):
         return current_job_state(spark, state_root)
@@ -168,6 +171,7 @@ def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame,
     obs_path = state.new_path("observations")
     new.write.parquet(obs_path)
     new = spark.read.parquet(obs_path)
+    touched = buckets_of(new, "job_id")
     per_job = new.groupBy("job_id").agg(
         F.max_by(
             F.struct("state", "state_start_time", "details", "recorded_at"),
@@ -178,7 +182,7 @@ def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame,
         F.min("state_start_time").alias("first_seen"),
         F.count(F.lit(1)).alias("observations"),
     ).select("job_id", "w.state", "w.state_start_time", "w.details", "w.recorded_at", "first_seen", "observations")
-    previous = state.read("jobs")
+    previous = state.read("jobs", touched)
     if previous is None:
         previous = spark.createDataFrame([], JOB_STATE_SCHEMA)
     a, b = previous.alias("a"), per_job.alias("b")
@@ -194,9 +198,8 @@ def merge_status_batch(spark: SparkSession, state_root: str, events: DataFrame,
             "observations"
         ),
     )
-    jobs_path = state.new_path("jobs")
-    merged.write.parquet(jobs_path)
-    state.commit(batch_id, {"observations": state.appended("observations", obs_path), "jobs": jobs_path})
+    jobs = state.replaced_buckets("jobs", state.write_buckets("jobs", merged, "job_id"))
+    state.commit(batch_id, {"observations": state.appended("observations", obs_path), "jobs": jobs})
     return current_job_state(spark, state_root)
 
 

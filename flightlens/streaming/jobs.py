@@ -9,18 +9,18 @@ neither loses nor double-counts a micro-batch.
 from __future__ import annotations
 
 import json
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions.flags import flag_is_true
-from flightlens.functions.report_shapes import REPORTS
 from flightlens.functions.times import utc_date
 from flightlens.operators.jobs import OBSERVATION_COLUMNS, distinct_observations, polling_sessions
-from flightlens.operators.reports import file_parts
+from flightlens.operators.reports import audit_states, latest_report_files, report_state, run_reports
 from flightlens.plans.merge import merge_pair_batch, merge_status_batch, null_safe_equal, rows_in_range
-from flightlens.plans.versioned import VersionedState, read_text
+from flightlens.plans.versioned import VersionedState, buckets_of, read_text
 from flightlens.sources.lines import line_triples
 
 SECONDS_PER_DAY = 86_400
@@ -119,20 +119,40 @@ def daily_cancellations_stream(
 
 
 def report_audit_stream(files: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest part file of each run's report as report files land.
+    """Keep the audit state of each run's reports current as report files land.
 
     A later file replaces an earlier one (by write time, then version) even if
-    it is worse; the audit itself joins this table with the submissions.
+    it is worse. The table ``states`` holds verdicts, not contents, in hash
+    buckets by run folder; a micro-batch rewrites only the buckets it touches.
     """
-    parts = file_parts(files).where(F.col("folder").isin(*REPORTS) & F.startswith(F.col("file_name"), F.lit("part-")))
-    latest = parts.groupBy("base_path", F.col("folder").alias("report")).agg(
-        F.max_by(F.struct("content", "generation", "updated_at"), F.struct("updated_at", "generation")).alias("f")
-    ).select("base_path", "report", "f.content", "f.generation", "f.updated_at")
-    return _start(
-        latest.writeStream.outputMode("complete").foreachBatch(versioned_snapshot(state_root, "latest", checkpoint)),
-        checkpoint,
-        available_now,
-    )
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        state = VersionedState(batch.sparkSession, state_root)
+        named = batch_name(batch.sparkSession, checkpoint, epoch_id)
+        if state.applied(named):
+            return
+        landed = latest_report_files(batch)
+        states = landed.select(
+            "base_path", "report", report_state(F.col("report"), F.col("content")).alias("state"), "generation", "updated_at"
+        )
+        stored = state.read("states", buckets_of(landed, "base_path"))
+        if stored is not None:
+            states = states.unionByName(stored)
+        latest = states.groupBy("base_path", "report").agg(
+            F.max_by(F.struct("state", "generation", "updated_at"), F.struct("updated_at", "generation")).alias("s")
+        )
+        written = state.write_buckets("states", latest.select("base_path", "report", "s.*"), "base_path")
+        state.commit(named, {"states": state.replaced_buckets("states", written)})
+
+    return _start(files.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+
+def current_report_audit(spark: SparkSession, state_root: str, submissions: DataFrame) -> DataFrame:
+    """The streamed audit states of both reports of every accepted run, and whether the run succeeded."""
+    states = read_state_table(spark, state_root, "states")
+    if states is None:
+        states = spark.createDataFrame([], "base_path string, report string, state string")
+    return audit_states(run_reports(submissions), states)
 
 
 def flight_dedup_stream(flights: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -186,7 +206,8 @@ def job_run_sessions_stream(
 
     Each micro-batch stores its observations not seen before, then recomputes
     the sessions of only the jobs it touched from their stored observations,
-    so late or out-of-order observations land in the right session.
+    so late or out-of-order observations land in the right session. Both tables
+    lie in hash buckets by job, and only the buckets of these jobs are read.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -196,19 +217,22 @@ def job_run_sessions_stream(
         if state.applied(named):
             return
         fresh = distinct_observations(batch)
-        stored = state.read("observations")
+        stored = state.read("observations", buckets_of(batch, "job_id"))
         if stored is not None:
-            fresh = fresh.join(stored, null_safe_equal(fresh, stored, OBSERVATION_COLUMNS), "left_anti")
-        obs_path = state.new_path("observations")
-        fresh.write.parquet(obs_path)
-        obs_paths = state.appended("observations", obs_path)
-        everything = spark.read.parquet(*obs_paths)
-        touched = spark.read.parquet(obs_path).select("job_id").distinct()
-        recomputed = polling_sessions(everything.join(touched, "job_id", "left_semi"), silence_seconds)
-        previous = state.read("sessions")
-        sessions = recomputed if previous is None else previous.join(touched, "job_id", "left_anti").unionByName(recomputed)
-        sessions_path = state.new_path("sessions")
-        sessions.write.parquet(sessions_path)
-        state.commit(named, {"observations": obs_paths, "sessions": sessions_path})
+            near = rows_in_range(stored, batch, "recorded_at")
+            fresh = fresh.join(near, null_safe_equal(fresh, near, OBSERVATION_COLUMNS), "left_anti")
+        added = state.write_buckets("observations", fresh, "job_id")
+        observations = state.appended_buckets("observations", added)
+        if not added:
+            state.commit(named, state.tables())
+            return
+        touched = spark.read.parquet(*chain(*added.values())).select("job_id").distinct()
+        everything = spark.read.parquet(*chain(*(observations[bucket] for bucket in added)))
+        sessions = polling_sessions(everything.join(touched, "job_id", "left_semi"), silence_seconds)
+        previous = state.read("sessions", list(added))
+        if previous is not None:
+            sessions = previous.join(touched, "job_id", "left_anti").unionByName(sessions)
+        written = state.write_buckets("sessions", sessions, "job_id")
+        state.commit(named, {"observations": observations, "sessions": state.replaced_buckets("sessions", written)})
 
     return _start(events.writeStream.foreachBatch(apply), checkpoint, available_now)

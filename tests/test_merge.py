@@ -165,3 +165,26 @@ def test_status_merge_with_missing_recording_times(spark, tmp_path):
     for b, name in ((0, "first"), (1, "second"), (0, "first-again")):
         out = merge_status_batch(spark, root, df.where(F.col("batch") == b), name)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, job_state(df).collect()))
+
+
+def test_a_batch_of_one_job_leaves_other_buckets_in_place(spark, tmp_path):
+    t = dt.datetime(2022, 1, 1)
+    schema = "job_id string, state string, state_start_time timestamp, recorded_at timestamp, details string"
+    root = str(tmp_path / "jobs")
+    merge_status_batch(spark, root, spark.createDataFrame([(f"j{i}", "PENDING", t, t, None) for i in range(40)], schema), "poll-0")
+    before = VersionedState(spark, root).tables()["jobs"]
+    later = t + dt.timedelta(minutes=1)
+    out = merge_status_batch(spark, root, spark.createDataFrame([("j7", "DONE", later, later, None)], schema), "poll-1")
+    after = VersionedState(spark, root).tables()["jobs"]
+    assert len(before) > 10 and before.keys() == after.keys()
+    assert sum(before[bucket] != after[bucket] for bucket in before) == 1
+    assert {r.job_id for r in out.collect() if r.finished} == {"j7"} and out.count() == 40
+
+
+def test_batch_ids_are_told_apart(spark, tmp_path):
+    state = VersionedState(spark, str(tmp_path / "log"))
+    for batch in ("load-3", "load-1", "load-2", "load", "load-007"):
+        state.commit(batch, {})
+    applied = VersionedState(spark, str(tmp_path / "log")).applied
+    assert all(map(applied, ["load-1", "load-2", "load-3", "load", "load-007"]))
+    assert not any(map(applied, ["load-0", "load-4", "load-7", "load-03", "other-1"]))

@@ -63,4 +63,6 @@ def test_days_are_merged_together_or_singly(spark, tmp_path):
     for _ in range(2):
         merge_pending_days(spark, root, flights, [day + 1, day + 3, day + 4])
         assert sorted(tuple(r) for r in current_pairs(spark, root).collect()) == [("A", "B", 1), ("A", "C", 1), ("B", "C", 1)]
-    assert VersionedState(spark, root).latest()["batches"] == [f"load-{day + n}" for n in range(5)]
+    state = VersionedState(spark, root)
+    assert [n for n in range(-2, 8) if state.applied(f"load-{day + n}")] == list(range(5))
+    assert state.latest()["batches"] == {"load": [[day, day + 4]]}
