@@ -30,11 +30,6 @@ def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
     return first, nxt - dt.timedelta(days=1)
 
 
-def in_month(c: Column | str, year: int, month: int) -> Column:
-    first, last = month_bounds(year, month)
-    return in_days(c, first, last)
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month of a date."""
     return F.trunc(_col(c), "month")

@@ -24,9 +24,6 @@ from flightlens.functions.report_shapes import (
 from flightlens.operators.jobs import accepted_jobs, job_durations
 from flightlens.operators.summary import Q1_SUFFIX, Q2_SUFFIX, Q3_SUFFIX, Q4_SUFFIX, Q5_SUFFIX
 
-AUDIT_STATES = ("ok", "missing", "invalid")
-
-
 def file_parts(files: DataFrame) -> DataFrame:
     """Adds ``base_path``, ``report`` (folder name) and ``file_name`` parsed from ``path``."""
     return files.withColumns(

@@ -32,18 +32,6 @@ Q3_SUFFIX = " is the average airtime for flights that were flying from Los Angel
 Q4_SUFFIX = " unique dates where departure time (DepTime) was not recorded."
 Q5_SUFFIX = " had the most canceled flights in November 2021."
 
-SUMMARY_COLUMNS = (
-    "jan_airline",
-    "jan_cancelled",
-    "diverted_count",
-    "avg_airtime",
-    "airtime_flights",
-    "missing_dates",
-    "nov_airline",
-    "nov_cancelled",
-)
-
-
 def summary_answers(
     flights: DataFrame,
     first_month: tuple[int, int] = (2021, 1),

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators import jobs, quality, reports
-from flightlens.sources.lines import parse_flight_lines
 from flightlens.sources.tables import read_table
 
 # Moment at which job_state_as_of looks at the job table by default.
@@ -50,10 +49,6 @@ def line_shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.line_shapes(_t(spark, data_dir, "flight_lines"))
 
 
-def parsed_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_flight_lines(_t(spark, data_dir, "flight_lines"))
-
-
 def submission_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.submission_checks(_t(spark, data_dir, "job_submissions"))
 

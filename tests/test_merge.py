@@ -118,7 +118,6 @@ def test_stored_rows_are_cut_to_the_batch_dates(spark):
     assert sorted(r.Airline for r in rows_meeting(stored, batch, "FlightDate").collect()) == ["B", "D"]
     with_null = batch.unionByName(spark.createDataFrame([(None,)], "FlightDate date"))
     assert sorted(r.Airline for r in rows_meeting(stored, with_null, "FlightDate").collect()) == ["B", "C", "D"]
-    # Past the bound on distinct values the stored table stays whole.
 
 
 def test_pair_merge_with_missing_dates_and_spread_batches(spark, tmp_path):
