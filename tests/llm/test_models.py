@@ -78,6 +78,13 @@ def test_attention_gradients_match_differences():
         weight[at] += 1e-5
 
 
+def test_the_32_most_frequent_ids_have_classes_of_their_own():
+    text = np.concatenate([np.full(100 - i, i) for i in range(60)])
+    classes = attention.train_attention([text, np.arange(60, 400)], steps=1).class_of
+    assert len(set(classes[:32])) == 32 and not set(classes[:32]) & set(classes[32:])
+    assert classes.max() == 63
+
+
 def test_text_scores_count_every_token_and_beat_the_unigram(spark, sf_medium):
     docs = read_table(spark, sf_medium, "documents").select("doc_id", "text")
     docs = docs.unionByName(spark.createDataFrame([(-1, None), (-2, ""), (-3, "unseenword " * 3)], docs.schema))
