@@ -122,16 +122,23 @@ class AttentionModel:
         return g
 
 
-def _classes(texts: list[np.ndarray], counts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """A class per id: the most frequent have their own, the others go by the frequent ids around them."""
-    frequent = np.argsort(-counts, kind="stable")[:OWN]
-    column = np.full(IDS, -1)
-    column[frequent] = np.arange(OWN)
-    company = np.zeros((IDS, OWN))
+def own_columns(counts: np.ndarray) -> np.ndarray:
+    """A column for each of the most frequent ids, -1 for the others."""
+    columns = np.full(IDS, -1)
+    columns[np.argsort(-counts, kind="stable")[:OWN]] = np.arange(OWN)
+    return columns
+
+
+def add_company(company: np.ndarray, texts: list[np.ndarray], columns: np.ndarray) -> None:
+    """Adds to ``company (IDS, OWN)`` how frequent ids share the texts that each id is in."""
     for ids in texts:
-        own = column[ids]
-        profile = np.bincount(own[own >= 0], minlength=OWN) / max(1, len(ids))
-        np.add.at(company, np.unique(ids), profile)
+        own = columns[ids]
+        company[np.unique(ids)] += np.bincount(own[own >= 0], minlength=OWN) / max(1, len(ids))
+
+
+def _classes(company: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A class per id: the most frequent have their own, the others go by the frequent ids around them."""
+    column = own_columns(counts)
     company = np.sqrt(company / np.maximum(company.sum(axis=1, keepdims=True), 1e-9))
     known = np.flatnonzero((counts > 0) & (column < 0))
     centres = company[rng.choice(known, CLASSES - OWN)] if len(known) else np.zeros((CLASSES - OWN, OWN))
@@ -141,16 +148,46 @@ def _classes(texts: list[np.ndarray], counts: np.ndarray, rng: np.random.Generat
             centres[c] = np.average(company[known[near == c]], axis=0, weights=counts[known[near == c]])
     classes = np.arange(IDS) % (CLASSES - OWN) + OWN
     classes[known] = near + OWN
-    classes[frequent] = np.arange(OWN)
+    classes[column >= 0] = column[column >= 0]
     return classes
 
 
-def train_attention(texts: list[np.ndarray], steps: int = 1000, strips: int = 128, seed: int = 5) -> AttentionModel:
-    """Fits the model to texts given as id arrays, by adaptive gradient steps on random runs of strips."""
+def in_strips(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, strips that open a text, the ids to predict and which of them are real, for texts from start to end."""
+    lengths = np.array([len(t) - 1 for t in texts])
+    starts, opens, n = laid_out(lengths)
+    at = spread_out(lengths, starts)
+    ids, targets, real = np.zeros(n * STRIP, np.int64), np.zeros(n * STRIP, np.int64), np.zeros(n * STRIP, np.float32)
+    ids[at], targets[at], real[at] = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts]), 1
+    return ids.reshape(n, STRIP), opens, targets.reshape(n, STRIP), real.reshape(n, STRIP)
+
+
+def ascend(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], slopes: dict[str, np.ndarray], rate: float) -> None:
+    """One adaptive gradient step, in place."""
+    for name, g in slopes.items():
+        squares[name] += g.astype(np.float32) ** 2
+        weights[name] += (rate * g / np.sqrt(squares[name])).astype(np.float32)
+
+
+def train_attention(
+    texts: list[np.ndarray],
+    steps: int = 1000,
+    strips: int = 128,
+    seed: int = 5,
+    profile: tuple[np.ndarray, np.ndarray] | None = None,
+) -> AttentionModel:
+    """Fits the model to texts given as id arrays, by adaptive gradient steps on random runs of strips.
+
+    ``profile`` has the counts and the company of ids in a larger corpus that the texts are from.
+    """
     rng = np.random.default_rng(seed)
     texts = [np.r_[START, ids, END] for ids in texts] or [np.array([START, END])]
-    counts = np.bincount(np.concatenate([t[1:] for t in texts]), minlength=IDS).astype(np.float64)
-    classes = _classes(texts, counts, rng)
+    if profile is None:
+        counts, company = np.bincount(np.concatenate([t[1:] for t in texts]), minlength=IDS).astype(np.float64), np.zeros((IDS, OWN))
+        add_company(company, texts, own_columns(counts))
+    else:
+        counts, company = profile
+    classes = _classes(company, counts, rng)
     smooth = counts + 0.1
     share = np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes]).astype(np.float32)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
@@ -159,20 +196,12 @@ def train_attention(texts: list[np.ndarray], steps: int = 1000, strips: int = 12
     weights |= {"self": small(WIDTH, CLASSES), "out": small(WIDTH, CLASSES)}
     weights["bias"] = np.log(np.bincount(classes, smooth, CLASSES) / smooth.sum()).astype(np.float32)
     model = AttentionModel(classes, share, weights)
-    lengths = np.array([len(t) - 1 for t in texts])
-    starts, opens, n = laid_out(lengths)
-    at = spread_out(lengths, starts)
-    ids, targets, real = np.zeros(n * STRIP, np.int64), np.zeros(n * STRIP, np.int64), np.zeros(n * STRIP, np.float32)
-    ids[at], targets[at], real[at] = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts]), 1
-    ids, targets, real = (m.reshape(n, STRIP) for m in (ids, targets, real))
+    ids, opens, targets, real = in_strips(texts)
     squares = {name: np.full_like(value, 1e-8) for name, value in weights.items()}
     for step in range(steps):
-        first = int(rng.integers(0, max(1, n - strips)))
+        first = int(rng.integers(0, max(1, len(ids) - strips)))
         run = slice(first, first + strips)
         open_run = opens[run].copy()
         open_run[0] = True
-        rate = 0.1 * (1 - step / steps) + 0.005
-        for name, g in model.gradients(ids[run], open_run, targets[run], real[run]).items():
-            squares[name] += g.astype(np.float32) ** 2
-            weights[name] += (rate * g / np.sqrt(squares[name])).astype(np.float32)
+        ascend(weights, squares, model.gradients(ids[run], open_run, targets[run], real[run]), 0.1 * (1 - step / steps) + 0.005)
     return model

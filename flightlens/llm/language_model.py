@@ -2,8 +2,7 @@
 
 Two parts are mixed word by word: how often the whole corpus uses the word, and
 a causal self-attention model over subword ids, which adapts to what the text
-has said so far. Word counts cover every training document; the attention
-weights are fitted on a bounded sample.
+has said so far. Both learn from every training document.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.attention import END, START, STRIP, AttentionModel, laid_out, spread_out, train_attention
+from flightlens.llm.attention import END, START, STRIP, AttentionModel, laid_out, spread_out
+from flightlens.llm.corpus_fit import fit_to_corpus
 from flightlens.llm.subwords import word_encoder
 from flightlens.session import checkpoint_root
 
@@ -132,7 +132,8 @@ def score_texts(
 ) -> DataFrame:
     """Per row of ``docs (doc_id, text)``: token counts, a unigram score and the model's, both log10.
 
-    ``training`` selects the documents to learn from. Tokens are words (A-Z
+    ``training`` selects the documents to learn from; the attention weights start
+    from ``sample`` of them before all have their say. Tokens are words (A-Z
     lower-cased) and one end per text; NULL and empty texts are the end alone.
     ``base_score`` adds up ``log10((c + 1) / (N + V + 1))`` with a token's count ``c``
     among the ``N`` training tokens, ``V`` of them distinct. ``score`` mixes that chance
@@ -150,13 +151,8 @@ def score_texts(
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     floor = n_all / COMMON
     common = counts.where((F.col("n") > floor) | (F.col("word") == END_HASH)).toPandas().sort_values("word")
-    chosen = docs.where(learnt).select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
-    chosen = docs.where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select("text")
-    encode = word_encoder(tokenizer)
-    texts = [np.frombuffer(encode(r["text"].encode()), "<u4").astype(np.int64) for r in chosen.collect()]
-    shared = spark.sparkContext.broadcast(
-        (train_attention(texts), common["word"].to_numpy(np.int64), common["n"].to_numpy(np.float64))
-    )
+    model = fit_to_corpus(docs.where(learnt).select("doc_id", "text"), tokenizer, sample)
+    shared = spark.sparkContext.broadcast((model, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.float64)))
     total, shares = n_all + n_distinct + 1, np.array(SHARES)[:, None]
     key = f"{id(shared)}-{n_all}-{n_distinct}-{spark.sparkContext.applicationId}"
 

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from flightlens.llm import attention, embedding_dedup, language_model, toxicity
+from flightlens.llm import attention, corpus_fit, embedding_dedup, language_model, toxicity
 from flightlens.sources.tables import read_table
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -99,3 +99,20 @@ def test_text_scores_count_every_token_and_beat_the_unigram(spark, sf_medium):
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), n)
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9)
     assert sum(got[i]["score"] for i in held) > sum(got[i]["base_score"] for i in held)
+
+
+def test_attention_learns_from_texts_outside_the_sample(spark):
+    rng = np.random.default_rng(1)
+    words = [f"{a}{b}" for a in ("sun", "rain", "wind", "snow") for b in ("fall", "storm", "day", "less", "y")]
+    docs = [(i, " ".join(rng.choice(words, int(rng.integers(0, 90))))) for i in range(40)]
+    docs = spark.createDataFrame([*docs, (40, None)], "doc_id long, text string").repartition(5)
+    stored = corpus_fit.encoded_texts(docs, TOKENIZER)
+    texts = [np.r_[attention.START, np.frombuffer(r["ids"], "<u2").astype(int), attention.END] for r in stored.collect()]
+    counts = np.bincount(np.concatenate([t[1:] for t in texts]), minlength=attention.IDS)
+    assert len(texts) == 40 and (corpus_fit.corpus_profile(stored)[0] == counts).all()
+    model = corpus_fit.fit_to_corpus(docs, TOKENIZER, sample=1)
+    in_class = np.bincount(model.class_of, counts + 0.1, attention.CLASSES)[model.class_of]
+    assert np.allclose(np.exp(model.share), (counts + 0.1) / in_class, rtol=1e-4)
+    slopes, (ids, opens, targets, real) = corpus_fit.corpus_slopes(stored, model), attention.in_strips(texts)
+    for name, expected in model.gradients(ids, opens, targets, real).items():
+        assert np.allclose(slopes[name], expected, atol=1e-5)
