@@ -5,6 +5,9 @@ to their weights, block ``j`` of a source with weight ``w`` may take a place fro
 ``floor(j / w)`` on and must have one before ``ceil((j + 1) / w)``. Every place goes to
 the waiting block with the earliest deadline, which keeps each source less than
 a block from its exact share at all times.
+
+Small sources of about the same weight take turns in one lane, which has their
+summed weight, so any number of sources can be mixed.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from flightlens.llm.text import whole_row
 CYCLE = 1000
 #: Rows of a source that one task numbers.
 SECTION_ROWS = 5_000
+#: Weights of the sources in a shared lane differ by at most this factor.
+ALIKE = 1.1
 
 
 def cycle_order(parts: Column) -> Column:
@@ -53,20 +58,42 @@ def cycle_order(parts: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), cycle - 1), start, place_next, lambda state: state["order"])
 
 
-def source_weights(sizes: DataFrame, smoothing: float, cycle: int = CYCLE) -> DataFrame:
-    """``(source, rows, part)``: places per cycle in proportion to ``rows ** smoothing``, at least one each.
+def lane_parts(lanes: DataFrame, cycle: int = CYCLE) -> DataFrame:
+    """``lanes (lane, weight, ...)`` with ``part``: places per cycle in proportion to the weights, at least one each.
 
-    A smoothing of 1 keeps the natural shares, 0 makes all equal. Rounded by largest remainder.
+    Rounded by largest remainder.
     """
     everywhere = Window.partitionBy()
-    wanted = F.pow("rows", F.lit(smoothing)) / F.sum(F.pow("rows", F.lit(smoothing))).over(everywhere)
-    spare = cycle - F.count(F.lit(1)).over(everywhere)
-    shared = sizes.withColumn("exact", wanted * spare).withColumn("part", F.floor("exact").cast("int"))
-    left = F.col("spare") - F.sum("part").over(everywhere)
-    ranked = F.row_number().over(Window.orderBy((F.col("part") - F.col("exact")), F.col("source")))
-    shared = shared.withColumn("spare", F.lit(cycle) - F.count(F.lit(1)).over(everywhere))
-    return shared.withColumn("extra", (ranked <= left).cast("int")).select(
-        "source", "rows", (F.col("part") + F.col("extra") + 1).cast("int").alias("part")
+    spare = F.lit(cycle) - F.count(F.lit(1)).over(everywhere)
+    shared = lanes.withColumn("spare", spare).withColumn("exact", F.col("weight") / F.sum("weight").over(everywhere) * F.col("spare"))
+    shared = shared.withColumn("whole", F.floor("exact").cast("int"))
+    left = F.col("spare") - F.sum("whole").over(everywhere)
+    ranked = F.row_number().over(Window.orderBy(F.col("whole") - F.col("exact"), F.col("lane")))
+    extra = (ranked <= left).cast("int")
+    return shared.select(*lanes.columns, (F.col("whole") + extra + 1).cast("int").alias("part"))
+
+
+def source_lanes(sizes: DataFrame, smoothing: float, block_rows: int, own_lanes: int) -> DataFrame:
+    """``sizes (source, rows)`` with ``blocks``, ``weight``, and the source's ``lane``, ``turn`` and number of ``members`` there.
+
+    Rows are to be mixed in proportion to ``rows ** smoothing``: 1 keeps the natural
+    shares, 0 makes all equal. ``weight`` counts places, so it is higher for sources
+    whose last block is far from full. A source with at least one ``own_lanes``-th of
+    the total has a lane of its own.
+    """
+    blocks = F.ceil(F.col("rows") / block_rows)
+    weight = F.pow("rows", F.lit(smoothing)) * blocks * block_rows / F.col("rows")
+    weighed = sizes.select("source", "rows", blocks.alias("blocks"), weight.cast("decimal(28,6)").alias("weight"))
+    total = weighed.agg(F.sum("weight").alias("total"))  # decimals add up alike in any order
+    own = F.col("weight") * own_lanes >= F.col("total")
+    alike = F.round(F.log(F.col("weight").cast("double")) / F.log(F.lit(ALIKE))).cast("int")
+    lane = F.struct(F.when(~own, alike).alias("alike"), F.when(own, F.col("source")).alias("source"))
+    members = Window.partitionBy("lane")
+    return (
+        weighed.crossJoin(F.broadcast(total))
+        .select("source", "rows", "blocks", "weight", lane.alias("lane"))
+        .withColumn("members", F.count(F.lit(1)).over(members))
+        .withColumn("turn", F.row_number().over(members.orderBy("source")) - 1)
     )
 
 
@@ -86,62 +113,53 @@ def mix_sources(
     in full, so no row is lost; sources that fall short of their weight start
     again (``pass`` 1, 2, ...), at most ``max_passes`` times in all, and then leave their places empty.
 
-    The ``named_sources`` largest sources have weights of their own and the rest
-    share one, so the table of weights is small however many sources there are.
+    Sources with at least one ``named_sources``-th of the total weight are scheduled
+    one by one. Smaller ones of about the same weight take turns in the places of
+    their lane, so the schedule is small however many sources there are.
     Rows without a source are a source of their own. An empty table gives no rows.
 
     Rows are numbered in sections by hash, so a source with a third of all rows
     is many tasks' work. Built-in functions only.
     """
-    rows = docs.select(whole_row(docs), F.col(f"`{source}`").cast("string").alias("named"))
-    counted = rows.groupBy("named").agg(F.count(F.lit(1)).alias("rows"))
-    largest = counted.orderBy(F.col("rows").desc(), "named").limit(named_sources).select(F.col("named").alias("known"), F.lit(True).alias("own"))
-    pooled = F.when(F.col("own"), F.struct(F.lit(1).alias("own"), F.col("named"))).otherwise(
-        F.struct(F.lit(0).alias("own"), F.lit(None).cast("string").alias("named"))
-    )
-    keyed = rows.join(F.broadcast(largest), F.col("named").eqNullSafe(F.col("known")), "left").select("doc", pooled.alias("source"))
-    sizes = (
-        counted.join(F.broadcast(largest), F.col("named").eqNullSafe(F.col("known")), "left")
-        .groupBy(pooled.alias("source"))
-        .agg(F.sum("rows").alias("rows"))
-    )
-    weights = source_weights(sizes, smoothing)
-    table = weights.agg(F.sort_array(F.collect_list(F.struct("source", "rows", "part"))).alias("all"))
-    cycle = table.select("all", F.transform("all", lambda s: s["part"]).alias("parts")).select(
-        "all", "parts", cycle_order(F.col("parts")).alias("order")
-    )
+    keyed = docs.select(whole_row(docs), F.struct(F.col(f"`{source}`").cast("string").alias("named")).alias("source"))
+    sizes = keyed.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
+    sources = source_lanes(sizes, smoothing, block_rows, named_sources)
+    last_turn = F.max((F.col("blocks") - 1) * F.col("members") + F.col("turn"))
+    lanes = lane_parts(sources.groupBy("lane").agg(F.sum("weight").cast("double").alias("weight"), last_turn.alias("last_turn")))
+    table = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "part", "last_turn"))).alias("all"))
+    cycle = table.select("all", cycle_order(F.transform("all", lambda s: s["part"])).alias("order"))
     places = (
         cycle.select("all", F.posexplode("order").alias("at", "i"))
         .groupBy("all", "i")
         .agg(F.sort_array(F.collect_list("at")).alias("places"))
         .select(F.get("all", F.col("i")).alias("s"), "places")
-        .select("s.source", "s.rows", "s.part", "places")
-    )
-    blocks = F.ceil(F.col("rows") / block_rows)
-    place_of = lambda block: F.floor(block / F.col("part")) * CYCLE + F.get("places", F.pmod(block, F.col("part")).cast("int"))
-    last = place_of(blocks - 1)
-    plan = places.select(
-        F.col("source").alias("s"), "rows", "part", "places", blocks.alias("blocks"), F.max(last).over(Window.partitionBy()).alias("last")
+        .select("s.lane", "s.part", "s.last_turn", "places")
     )
+    place_of = lambda turn: F.floor(turn / F.col("part")) * CYCLE + F.get("places", F.pmod(turn, F.col("part")).cast("int"))
+    last = F.max(place_of(F.col("last_turn"))).over(Window.partitionBy())
+    plan = places.select(F.col("lane").alias("l"), "part", "places", last.alias("last"))
 
     order = F.xxhash64(F.col(f"doc.`{doc_id}`"), F.lit(1))
-    sections = sizes.select(F.col("source").alias("s"), F.ceil(F.col("rows") / SECTION_ROWS).alias("sections"))
-    dealt = keyed.join(F.broadcast(sections), F.col("source") == F.col("s")).select(
-        "doc", "source", order.alias("random"), F.pmod(order, F.col("sections")).alias("section")
+    sections = sizes.where(F.col("rows") > SECTION_ROWS)
+    sections = sections.select(F.col("source").alias("s"), F.ceil(F.col("rows") / SECTION_ROWS).alias("sections"))
+    dealt = keyed.join(F.broadcast(sections), F.col("source") == F.col("s"), "left").select(
+        "doc", "source", order.alias("random"), F.pmod(order, F.coalesce("sections", F.lit(1))).alias("section")
     )
     section_sizes = dealt.groupBy(F.col("source").alias("of"), F.col("section").alias("nth")).agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("of").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
     offsets = section_sizes.select("of", "nth", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    offsets = offsets.join(sources.drop("rows", "weight"), F.col("of") == F.col("source")).drop("source")
     numbered = dealt.withColumn("local", F.row_number().over(Window.partitionBy("source", "section").orderBy("random")) - 1)
     placed = numbered.join(offsets, (F.col("source") == F.col("of")) & (F.col("section") == F.col("nth")))
     block = F.floor((F.col("offset") + F.col("local")) / block_rows)
+    turn_of = lambda block: block * F.col("members") + F.col("turn")
     passes = F.transform(
         F.sequence(F.lit(0), F.lit(max_passes - 1)),
-        lambda p: F.struct(p.alias("pass"), place_of(F.col("block") + p * F.col("blocks")).alias("place")),
+        lambda p: F.struct(p.alias("pass"), place_of(turn_of(F.col("block") + p * F.col("blocks"))).alias("place")),
     )
     return (
-        placed.select("doc", "source", block.alias("block"))
-        .join(F.broadcast(plan), F.col("source") == F.col("s"))
+        placed.select("doc", "lane", "members", "turn", "blocks", block.alias("block"))
+        .join(F.broadcast(plan), F.col("lane") == F.col("l"))
         .select("doc", "block", "last", F.explode(passes).alias("p"))
         .where(F.col("p.place") <= F.col("last"))
         .select("doc", F.col("p.place").alias("place"), F.col("p.pass").alias("pass"), "block")

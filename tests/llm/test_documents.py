@@ -118,6 +118,24 @@ def test_mixing_loses_no_row_and_raises_small_sources(spark):
     assert all(len(found) == 1 for found in by_place.values())
 
 
+def test_hundreds_of_small_sources_keep_their_weights(spark):
+    names = ["big"] * 8000 + [f"s{i % 400}" for i in range(8000)]
+    rows = [(i, "t", name, "clash", 0) for i, name in enumerate(names)]
+    placed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), smoothing=0.8, block_rows=5).collect()
+    assert {r["doc"]["doc_id"] for r in placed} == set(range(16000))
+    big = sum(r["doc"]["source"] == "big" for r in placed) / len(placed)
+    assert abs(big - 8000**0.8 / (8000**0.8 + 400 * 20**0.8)) < 0.02
+    by_place = collections.defaultdict(set)
+    for r in placed:
+        by_place[r["place"]].add(r["doc"]["source"])
+    assert all(len(found) == 1 for found in by_place.values())
+    given = collections.Counter()
+    for place in sorted(by_place):
+        given.update(by_place[place])
+        small = [given[f"s{i}"] for i in range(400)]
+        assert max(small) - min(small) <= 1
+
+
 def test_digest_of_shingles_is_stable():
     sets = near_dedup.shingle_set(b"A b\x0bC", 2)
     assert (sets == near_dedup.shingle_set(b"a B\nc", 2)).all() and len(sets) == 2
