@@ -73,20 +73,28 @@ def lane_parts(lanes: DataFrame, cycle: int = CYCLE) -> DataFrame:
     return shared.select(*lanes.columns, (F.col("whole") + extra + 1).cast("int").alias("part"))
 
 
-def source_lanes(sizes: DataFrame, smoothing: float, block_rows: int, own_lanes: int) -> DataFrame:
-    """``sizes (source, rows)`` with ``blocks``, ``weight``, and the source's ``lane``, ``turn`` and number of ``members`` there.
+def target_weights(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``sizes (source, rows)`` with the ``target`` that ``targets (source, weight)`` states; fails if one has none above 0."""
+    stated = targets.groupBy(F.col("source").cast("string").alias("of")).agg(F.sum("weight").cast("double").alias("stated"))
+    missing = F.raise_error(F.concat(F.lit("no target weight above 0 for source "), F.coalesce("source.named", F.lit("NULL"))))
+    target = F.when(F.col("stated") > 0, F.col("stated")).otherwise(missing.cast("double"))
+    return sizes.join(stated, F.col("source.named").eqNullSafe(F.col("of")), "left").select("source", "rows", target.alias("target"))
 
-    Rows are to be mixed in proportion to ``rows ** smoothing``: 1 keeps the natural
-    shares, 0 makes all equal. ``weight`` counts places, so it is higher for sources
+
+def source_lanes(sizes: DataFrame, block_rows: int, own_lanes: int) -> DataFrame:
+    """``sizes (source, rows, target)`` with ``blocks``, ``weight``, and the source's ``lane``, ``turn`` and number of ``members`` there.
+
+    Rows are to be mixed in proportion to ``target``. ``weight`` counts places, so it is higher for sources
     whose last block is far from full. A source with at least one ``own_lanes``-th of
     the total has a lane of its own.
     """
     blocks = F.ceil(F.col("rows") / block_rows)
-    weight = F.pow("rows", F.lit(smoothing)) * blocks * block_rows / F.col("rows")
-    weighed = sizes.select("source", "rows", blocks.alias("blocks"), weight.cast("decimal(28,6)").alias("weight"))
+    weight = F.col("target") * blocks * block_rows / F.col("rows")
+    weighed = sizes.select("source", "rows", blocks.alias("blocks"), F.greatest(weight, F.lit(1e-12)).cast("decimal(38,12)").alias("weight"))
     total = weighed.agg(F.sum("weight").alias("total"))  # decimals add up alike in any order
     own = F.col("weight") * own_lanes >= F.col("total")
-    alike = F.round(F.log(F.col("weight").cast("double")) / F.log(F.lit(ALIKE))).cast("int")
+    share = F.col("weight").cast("double") / F.col("total").cast("double")
+    alike = F.greatest(F.round(F.log(share) / F.log(F.lit(ALIKE))), F.lit(-300)).cast("int")  # so lanes stay fewer than places
     lane = F.struct(F.when(~own, alike).alias("alike"), F.when(own, F.col("source")).alias("source"))
     members = Window.partitionBy("lane")
     return (
@@ -105,6 +113,7 @@ def mix_sources(
     block_rows: int = 16,
     max_passes: int = 4,
     named_sources: int = CYCLE // 4,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` as struct ``doc`` with ``place``, ``pass`` and ``block``: an order in which all sources keep their weights.
 
@@ -113,6 +122,10 @@ def mix_sources(
     in full, so no row is lost; sources that fall short of their weight start
     again (``pass`` 1, 2, ...), at most ``max_passes`` times in all, and then leave their places empty.
 
+    ``targets (source, weight)`` states how the rows of all sources are to be mixed.
+    Without it, weights are row counts to the power ``smoothing``: 1 keeps the
+    natural shares, 0 makes all equal.
+
     Sources with at least one ``named_sources``-th of the total weight are scheduled
     one by one. Smaller ones of about the same weight take turns in the places of
     their lane, so the schedule is small however many sources there are.
@@ -123,7 +136,8 @@ def mix_sources(
     """
     keyed = docs.select(whole_row(docs), F.struct(F.col(f"`{source}`").cast("string").alias("named")).alias("source"))
     sizes = keyed.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    sources = source_lanes(sizes, smoothing, block_rows, named_sources)
+    smoothed = sizes.withColumn("target", F.pow("rows", F.lit(smoothing)))
+    sources = source_lanes(smoothed if targets is None else target_weights(sizes, targets), block_rows, named_sources)
     last_turn = F.max((F.col("blocks") - 1) * F.col("members") + F.col("turn"))
     lanes = lane_parts(sources.groupBy("lane").agg(F.sum("weight").cast("double").alias("weight"), last_turn.alias("last_turn")))
     table = lanes.agg(F.sort_array(F.collect_list(F.struct("lane", "part", "last_turn"))).alias("all"))

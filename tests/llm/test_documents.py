@@ -118,6 +118,16 @@ def test_mixing_loses_no_row_and_raises_small_sources(spark):
     assert all(len(found) == 1 for found in by_place.values())
 
 
+def test_mixing_keeps_stated_weights(spark):
+    docs = spark.createDataFrame([(i, "t", "a" if i % 2 else None, "clash", 0) for i in range(800)], SCHEMA)
+    targets = spark.createDataFrame([("a", 0.75), (None, 0.25)], "source string, weight double")
+    placed = mixing.mix_sources(docs, block_rows=5, targets=targets).collect()
+    assert {r["doc"]["doc_id"] for r in placed} == set(range(800))
+    assert abs(sum(r["doc"]["source"] == "a" for r in placed) / len(placed) - 0.75) < 0.02
+    with pytest.raises(Exception, match="no target weight above 0 for source NULL"):
+        mixing.mix_sources(docs, targets=targets.where("source = 'a'")).collect()
+
+
 def test_hundreds_of_small_sources_keep_their_weights(spark):
     names = ["big"] * 8000 + [f"s{i % 400}" for i in range(8000)]
     rows = [(i, "t", name, "clash", 0) for i, name in enumerate(names)]
