@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import embedding_dedup, language_model, lines, mixing, near_dedup, packing, quality, toxicity, warc
+from flightlens.llm import (
+    disclosure,
+    embedding_dedup,
+    filter_audit,
+    language_model,
+    lines,
+    mixing,
+    near_dedup,
+    packing,
+    prefix_trie,
+    quality,
+    toxicity,
+    warc,
+)
 from flightlens.session import scratch_path
 from flightlens.sources.tables import read_table
 
@@ -100,3 +113,27 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which all documents enter a mix that evens out their sources a little."""
     placed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return placed.select("doc.doc_id", "doc.source", "place", "pass", "block")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order in which they could run."""
+    return filter_audit.audit_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def shared_conversation_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, each with up to three opening turns of the first one in its group of twenty."""
+    own = prefix_trie.prefixes(read_table(spark, data_dir, "conversations"))
+    base = F.col("conv_id") - F.col("conv_id") % 20
+    return prefix_trie.prefix_trie(prefix_trie.rebuilt_prefixes(own, base, F.crc32(F.col("conv_id").cast("string")) % 4))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that give it away."""
+    found = F.col("found")
+    count = lambda kind: F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return disclosure.find_disclosures(read_table(spark, data_dir, "documents")).select(
+        "doc.doc_id",
+        *[count(kind) for kind in disclosure.PATTERNS],
+        F.sha2(disclosure.span_list(found), 256).alias("base_sha256"),
+        disclosure.span_list(F.sort_array(F.concat(found, "revealing"))).alias("spans"),
+    )
