@@ -195,3 +195,24 @@ def cancellation_streaks_by_origin(flights: DataFrame) -> DataFrame:
         F.col("s.start").alias("streak_start"),
         F.col("s.end").alias("streak_end"),
     )
+
+
+def cancellation_excess_by_origin(flights: DataFrame, window_days: int = 28) -> DataFrame:
+    """Per origin and date, cancellations beyond what the days before predict.
+
+    The rate of the ``window_days`` calendar days before the date is the
+    prediction; days without flights add nothing to it, and no earlier ones take
+    their place. ``excess`` is NULL if no flight is left to predict from. The
+    window holds one row per day of an airport.
+    """
+    days = (
+        flights.where(F.col("FlightDate").isNotNull())
+        .groupBy("Origin", "FlightDate")
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if(flag_is_true("Cancelled")).alias("cancelled"))
+    )
+    before = Window.partitionBy("Origin").orderBy(F.unix_date("FlightDate")).rangeBetween(-window_days, -1)
+    based = days.withColumn("base_flights", F.coalesce(F.sum("flights").over(before), F.lit(0))).withColumn(
+        "base_cancelled", F.coalesce(F.sum("cancelled").over(before), F.lit(0))
+    )
+    predicted = F.try_divide(F.col("flights") * F.col("base_cancelled"), F.col("base_flights"))
+    return based.withColumn("excess", F.round(F.col("cancelled") - predicted, 6))

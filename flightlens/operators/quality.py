@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from flightlens.functions.flags import flag_reading, trim_space
 from flightlens.functions.times import utc_date
+from flightlens.operators.names import plain_name
 from flightlens.sources.lines import split_fields
 
 LEG_KEY = ("FlightDate", "Airline", "Flight_Number", "Origin", "Dest", "CRSDepTime")
@@ -96,12 +94,6 @@ def flag_census(flights: DataFrame, columns=("Cancelled", "Diverted")) -> DataFr
     )
 
 
-@F.pandas_udf(StringType())
-def nfc_lower(values: pd.Series) -> pd.Series:
-    """Unicode NFC form, lower-cased (Spark has no Unicode normalisation function)."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).lower())
-
-
 def name_variants(flights: DataFrame, column: str = "Airline") -> DataFrame:
     """Spellings that differ only in case, surrounding spaces or Unicode form.
 
@@ -113,7 +105,7 @@ def name_variants(flights: DataFrame, column: str = "Airline") -> DataFrame:
         .groupBy(F.col(column).alias("raw_value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    canon = spellings.withColumn("canonical", nfc_lower(trim_space("raw_value")))
+    canon = spellings.withColumn("canonical", plain_name("raw_value"))
     w = Window.partitionBy("canonical")
     ranked = canon.withColumn("spellings", F.count(F.lit(1)).over(w)).withColumn(
         "rk", F.row_number().over(w.orderBy(F.col("rows").desc(), F.col("raw_value").asc()))

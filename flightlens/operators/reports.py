@@ -35,8 +35,8 @@ def file_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def classify_files(files: DataFrame) -> DataFrame:
-    """Every object's verdict: marker, empty, unparsable, wrong_shape or valid."""
+def _judged_files(files: DataFrame) -> DataFrame:
+    """Every object with its ``base_path``, parsed document ``doc`` and ``verdict``."""
     parts = file_parts(files)
     report = F.when(F.col("folder").isin(*REPORTS), F.col("folder")).otherwise(F.lit("other"))
     doc = parse_document(F.col("content"))
@@ -47,18 +47,26 @@ def classify_files(files: DataFrame) -> DataFrame:
         .when(~shape_ok(F.col("report"), F.col("doc")), F.lit("wrong_shape"))
         .otherwise(F.lit("valid"))
     )
-    return (
-        parts.select("generation", "path", report.alias("report"), "file_name", "content", doc.alias("doc"))
-        .select(
-            "generation",
-            "path",
-            "report",
-            verdict.alias("verdict"),
-            F.when(F.startswith(F.col("file_name"), F.lit("part-")), top_level_entries(F.col("doc"))).alias("entries"),
-        )
+    named = parts.withColumns({"report": report, "doc": doc})
+    return named.withColumn("verdict", verdict)
+
+
+def classify_files(files: DataFrame) -> DataFrame:
+    """Every object's verdict: marker, empty, unparsable, wrong_shape or valid."""
+    return _judged_files(files).select(
+        "generation",
+        "path",
+        "report",
+        "verdict",
+        F.when(F.startswith(F.col("file_name"), F.lit("part-")), top_level_entries(F.col("doc"))).alias("entries"),
     )
 
 
+def valid_reports(files: DataFrame) -> DataFrame:
+    """``generation, path, base_path, report, updated_at, doc`` of every valid pair and summary report."""
+    return _judged_files(files).where("verdict = 'valid'").select("generation", "path", "base_path", "report", "updated_at", "doc")
+
+
 def latest_report_files(files: DataFrame) -> DataFrame:
     """Per (base_path, report): the latest ``part-*`` file's content, generation and write time."""
     parts = file_parts(files).where(
@@ -122,14 +130,13 @@ def ok_documents(submissions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def pair_entries(docs: DataFrame) -> DataFrame:
-    """One row per entry of each pair report: rank text, both airlines and the count."""
+def pair_entries(docs: DataFrame, named: tuple[str, ...] = ("base_path", "report")) -> DataFrame:
+    """One row per entry of each pair report: rank text, both airlines and the count, after the columns ``named``."""
     return (
         docs.where(F.col("report") == F.lit(PAIR_REPORT))
-        .select("base_path", "report", F.explode(as_object(F.col("doc"))).alias("key", "v"))
+        .select(*named, F.explode(as_object(F.col("doc"))).alias("key", "v"))
         .select(
-            "base_path",
-            "report",
+            *named,
             "key",
             F.variant_get("v", "$.flight_1", "string").alias("flight_1"),
             F.variant_get("v", "$.flight_2", "string").alias("flight_2"),
@@ -138,18 +145,17 @@ def pair_entries(docs: DataFrame) -> DataFrame:
     )
 
 
-def summary_entries(docs: DataFrame) -> DataFrame:
-    """One row per answer of each summary report: question key and sentence."""
+def summary_entries(docs: DataFrame, named: tuple[str, ...] = ("base_path", "report")) -> DataFrame:
+    """One row per answer of each summary report: question key and sentence, after the columns ``named``."""
     return (
         docs.where(F.col("report") == F.lit(SUMMARY_REPORT))
-        .select("base_path", "report", F.posexplode(as_list(F.col("doc"))).alias("i", "v"))
+        .select(*named, F.posexplode(as_list(F.col("doc"))).alias("i", "v"))
         .select(
-            "base_path",
-            "report",
+            *named,
             F.concat(F.lit("q"), (F.col("i") + 1).cast("string")).alias("key"),
             F.get(F.map_values(as_object(F.col("v"))), F.lit(0)).alias("vv"),
         )
-        .select("base_path", "report", "key", F.variant_get("vv", "$", "string").alias("answer"))
+        .select(*named, "key", F.variant_get("vv", "$", "string").alias("answer"))
     )
 
 

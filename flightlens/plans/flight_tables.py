@@ -10,8 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.operators import airline_sets
 from flightlens.operators import cooccurrence as co
 from flightlens.operators import metrics as m
+from flightlens.operators.restated import monthly_answers
 from flightlens.operators.summary import summary_answers, summary_sentences
 from flightlens.sources.lines import line_triples
 from flightlens.sources.tables import read_table
@@ -113,3 +115,15 @@ def summary_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_streaks_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.cancellation_streaks_by_origin(flights(spark, data_dir))
+
+
+def cancellation_excess_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.cancellation_excess_by_origin(flights(spark, data_dir))
+
+
+def monthly_answers_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_answers(flights(spark, data_dir))
+
+
+def top_airline_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airline_sets.top_airline_groups(flights(spark, data_dir))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.operators.clean import clean_legs, unusable_rows
+from flightlens.operators.reconcile import line_departures, reconcile_departures
 from flightlens.session import scratch_path
 from flightlens.sources.csv import FLIGHT_COLUMNS, normalize_flights, read_flights_csv
 from flightlens.sources.lines import parse_flight_lines
@@ -64,3 +66,31 @@ def flag_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
 def flight_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stored flight lines into a fresh output folder and return all rows."""
     return ingest_flight_lines(read_table(spark, data_dir, "flight_lines"), scratch_path(spark, "flight-lines"))
+
+
+def write_clean_flights(flights: DataFrame, out_path: str) -> DataFrame:
+    """Write the clean flight table to ``<out_path>/clean`` and unusable rows to ``<out_path>/quarantine``.
+
+    Returns the clean table, read back.
+    """
+    unusable_rows(flights).write.parquet(f"{out_path}/quarantine")
+    clean_legs(flights).write.parquet(f"{out_path}/clean")
+    return flights.sparkSession.read.parquet(f"{out_path}/clean")
+
+
+def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored flight table into a fresh output folder."""
+    return write_clean_flights(read_table(spark, data_dir, "flight_records"), scratch_path(spark, "clean-flights"))
+
+
+def reconcile_inputs(lines: DataFrame, flights: DataFrame, quarantine_path: str) -> DataFrame:
+    """Compare the text lines with the flight table; lines without a departure go to ``quarantine_path``."""
+    departures = line_departures(lines)
+    departures.where("reason is not null").select("line", "reason").write.parquet(quarantine_path)
+    return reconcile_departures(departures, flights)
+
+
+def flight_inputs_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored lines with the stored flight table; quarantined lines go to a fresh folder."""
+    lines, flights = (read_table(spark, data_dir, name) for name in ("flight_lines", "flight_records"))
+    return reconcile_inputs(lines, flights, scratch_path(spark, "unread-lines"))

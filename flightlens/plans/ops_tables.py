@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import jobs, quality, reports
+from flightlens.operators import concurrency, jobs, quality, report_diff, reports
 from flightlens.sources.tables import read_table
 
 # Moment at which job_state_as_of looks at the job table by default.
@@ -113,3 +113,11 @@ def finished_runs_without_reports(spark: SparkSession, data_dir: str) -> DataFra
 
 def report_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_owners(_t(spark, data_dir, "job_submissions"), _t(spark, data_dir, "report_files"))
+
+
+def cluster_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.peak_concurrency(_t(spark, data_dir, "job_submissions"), _t(spark, data_dir, "job_status_events"))
+
+
+def report_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_diff.report_changes(_t(spark, data_dir, "report_files"))
