@@ -18,7 +18,7 @@ from flightlens.plans.documents import (
 )
 from flightlens.session import scratch_path
 from flightlens.sources.csv import normalize_flights, read_flights_csv
-from flightlens.sources.lines import line_triples, read_flight_lines, require_well_formed
+from flightlens.sources.lines import LINE, line_triples, read_flight_lines, require_well_formed
 from flightlens.sources.tables import read_table
 
 TEXT_INPUT = "flights_data.txt"
@@ -43,10 +43,12 @@ def run_analysis(spark: SparkSession, base_path: str, k: int = 10) -> DataFrame:
     Any blank or short text line fails the run before either report is
     written: both documents are computed first (each is one small row), then
     the two report folders are replaced. Inputs and other paths stay as they
-    are. Returns the written documents read back as rows.
+    are. A carriage return at the end of a line belongs to the line break.
+    Returns the written documents read back as rows.
     """
     base = base_path.rstrip("/")
-    lines = require_well_formed(read_flight_lines(spark, f"{base}/{TEXT_INPUT}"))
+    lines = read_flight_lines(spark, f"{base}/{TEXT_INPUT}").withColumn(LINE, F.regexp_replace(LINE, r"\r\z", ""))
+    lines = require_well_formed(lines)
     triples = line_triples(lines)
     pairs = co.pair_counts(triples, ("flight_date", "origin"), "airline")
     pair_text = pair_document(co.top_pairs(pairs, k)).first()["document"]

@@ -205,3 +205,12 @@ def test_run_writes_both_reports(spark, tmp_path):
     answers = {r.key: r.answer for r in rows if r.report == "problem2"}
     assert answers["q3"].startswith("301.3333333333333 is")
     assert (base / "flights_data.txt" / "part-0.txt").exists()
+
+
+def test_a_carriage_return_belongs_to_the_line_break(spark, tmp_path):
+    (tmp_path / "flights_data.csv").write_text(CSV)
+    runs = []
+    for end in ("\n", "\r\n"):
+        (tmp_path / "flights_data.txt").write_bytes("\n".join(LINES[:8] + [line + end.strip("\n") for line in LINES[8:]]).encode())
+        runs.append(sorted(map(tuple, run_analysis(spark, str(tmp_path)).collect()), key=repr))
+    assert runs[0] == runs[1]
