@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make the folder ``path`` with ``write``, unless it is there.
+
+    ``write`` gets a new path beside it, which takes its name only when complete:
+    a job that fails leaves no folder that looks finished.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    new = f"{path}-{uuid.uuid4().hex}"
+    write(new)
+    if not files.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new), target):
+        raise RuntimeError(f"could not give {new} its name {path}")
