@@ -20,12 +20,12 @@ def _line_keys(text: Column) -> Column:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with the lines found in at least ``min_docs`` documents removed from ``text``.
+    """``docs`` as struct ``doc``, with the lines found in at least ``min_docs`` documents removed from ``text``.
 
     Lines are compared by key (see ``_line_keys``). Each line is exploded to its
     hash, distinct documents are counted per hash, and every occurrence of a hash
     that reaches the threshold is dropped; the other lines are joined again in
-    their old order. Two columns follow those of ``docs``: ``line_count`` (lines
+    their old order. Two columns follow: ``line_count`` (lines
     before dropping) and ``lines_dropped``.
 
     Blank lines are never dropped. A NULL text is one empty line and becomes ''.
@@ -67,7 +67,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, text: str = "text", d
     )
     columns = [kept.alias(c) if c == text else F.col(f"doc.`{c}`").alias(c) for c in docs.columns]
     return split.select(
-        *columns,
+        F.struct(*columns).alias("doc"),
         F.size("lines").cast("long").alias("line_count"),
         F.size("gone").cast("long").alias("lines_dropped"),
     )

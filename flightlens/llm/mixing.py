@@ -111,7 +111,7 @@ def mix_sources(
     doc_id: str = "doc_id",
     smoothing: float = 0.9,
     block_rows: int = 16,
-    max_passes: int = 4,
+    max_passes: int | None = None,
     named_sources: int = CYCLE // 4,
     targets: DataFrame | None = None,
 ) -> DataFrame:
@@ -120,7 +120,8 @@ def mix_sources(
     ``place`` numbers the blocks of the mix, each holding up to ``block_rows`` rows
     of one source in random order. The mix runs until every source has been used
     in full, so no row is lost; sources that fall short of their weight start
-    again (``pass`` 1, 2, ...), at most ``max_passes`` times in all, and then leave their places empty.
+    again (``pass`` 1, 2, ...) as often as it takes. If that is more than ``max_passes``
+    times in all, where given, the job fails.
 
     ``targets (source, weight)`` states how the rows of all sources are to be mixed.
     Without it, weights are row counts to the power ``smoothing``: 1 keeps the
@@ -156,7 +157,7 @@ def mix_sources(
     order = F.xxhash64(F.col(f"doc.`{doc_id}`"), F.lit(1))
     sections = sizes.where(F.col("rows") > SECTION_ROWS)
     sections = sections.select(F.col("source").alias("s"), F.ceil(F.col("rows") / SECTION_ROWS).alias("sections"))
-    dealt = keyed.join(F.broadcast(sections), F.col("source") == F.col("s"), "left").select(
+    dealt = keyed.join(sections, F.col("source") == F.col("s"), "left").select(
         "doc", "source", order.alias("random"), F.pmod(order, F.coalesce("sections", F.lit(1))).alias("section")
     )
     section_sizes = dealt.groupBy(F.col("source").alias("of"), F.col("section").alias("nth")).agg(F.count(F.lit(1)).alias("n"))
@@ -167,14 +168,20 @@ def mix_sources(
     placed = numbered.join(offsets, (F.col("source") == F.col("of")) & (F.col("section") == F.col("nth")))
     block = F.floor((F.col("offset") + F.col("local")) / block_rows)
     turn_of = lambda block: block * F.col("members") + F.col("turn")
+    # The last cycle begins at or before the last place, and by its end a lane has had so many turns.
+    turns = (F.floor(F.col("last") / CYCLE) + 1) * F.col("part")
+    needed = F.floor(turns / (F.col("members") * F.col("blocks")))
     passes = F.transform(
-        F.sequence(F.lit(0), F.lit(max_passes - 1)),
-        lambda p: F.struct(p.alias("pass"), place_of(turn_of(F.col("block") + p * F.col("blocks"))).alias("place")),
+        F.sequence(F.lit(0).cast("long"), needed),
+        lambda p: F.struct(p.cast("int").alias("pass"), place_of(turn_of(F.col("block") + p * F.col("blocks"))).alias("place")),
     )
+    chosen = F.col("p.pass")
+    if max_passes is not None:
+        chosen = F.when(chosen < max_passes, chosen).otherwise(F.raise_error(F.lit(f"the weights need more than {max_passes} passes")).cast("int"))
     return (
         placed.select("doc", "lane", "members", "turn", "blocks", block.alias("block"))
         .join(F.broadcast(plan), F.col("lane") == F.col("l"))
         .select("doc", "block", "last", F.explode(passes).alias("p"))
         .where(F.col("p.place") <= F.col("last"))
-        .select("doc", F.col("p.place").alias("place"), F.col("p.pass").alias("pass"), "block")
+        .select("doc", F.col("p.place").alias("place"), chosen.alias("pass"), "block")
     )

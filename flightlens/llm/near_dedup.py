@@ -215,7 +215,7 @@ def near_duplicates(
     first = signed.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
     first = first.checkpoint()
     sets = signed.join(first, (F.col("doc_id") == F.col("first")) & (signed["same"] == first["same"]), "left_semi")
-    families = connected_components(_proposed(sets.dropDuplicates(["doc_id"]), percent / 100))
+    families = connected_components(_proposed(sets.repartition("doc_id").dropDuplicates(["doc_id", "same"]), percent / 100))
     bodies = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     links = _confirmed(families, bodies.where("text is not null"), size, percent)

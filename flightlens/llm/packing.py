@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.subwords import word_encoder
@@ -172,21 +172,30 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``: their places in sequences of ``capacity`` tokens.
 
-    Any number of pieces is dealt at random over shards of about
-    ``shard_pieces``; the sequences of a shard are numbered from a range of its own.
+    Neighbouring rows are packed together, in shards of up to ``shard_pieces`` rows, so
+    sequences follow the order of ``pieces`` as far as packing allows. The
+    sequences of a shard are numbered from a range of its own.
     Lengths must lie between 1 and ``capacity``. No rows give no sequences.
     """
     checkpoint_root(pieces.sparkSession)
-    pieces = pieces.checkpoint()
-    shards = max(1, -(-pieces.count() // shard_pieces))
     columns = pieces.columns
+    # The id of a row holds the number of its partition and, in the lower 33 bits, its place there.
+    placed = pieces.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy())
+    sizes = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"), total.alias("_total"))
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         number, offset = pack_lengths(shard["length"].to_numpy(np.int64), capacity)
         return shard[columns].assign(sequence_id=number + (int(shard["_shard"].iloc[0]) << 32), offset=offset)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("long"))
+    number = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    dealt = placed.join(sizes, part == F.col("_part")).select(
+        *columns, F.floor(number * F.ceil(F.col("_total") / shard_pieces) / F.col("_total")).alias("_shard")
+    )
     return dealt.groupBy("_shard").applyInPandas(pack, f"{schema}, sequence_id bigint, offset bigint")
 
 

@@ -54,10 +54,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it shares with at least ten documents, and a digest of the rest."""
     return lines.drop_common_lines(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
+        "doc.doc_id",
         F.col("line_count").alias("n_lines"),
         F.col("lines_dropped").alias("n_dropped"),
-        F.sha2("text", 256).alias("kept_sha256"),
+        F.sha2("doc.text", 256).alias("kept_sha256"),
     )
 
 

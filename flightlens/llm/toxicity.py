@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,19 +127,19 @@ def _telling(texts: list[bytes], toxic: np.ndarray) -> set[bytes]:
 
 
 def _segments(texts: list[bytes], toxic: np.ndarray, telling: set[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token features, token labels and a mask, in segments: all with toxic tokens, and the first of each text."""
+    """Token features, token labels and a mask, in segments that cover every text; the last of a text is padded."""
     ids, labels, mask = [], [], []
+    known = lru_cache(1 << 18)(features)
     for text, label in zip(texts, toxic):
         words = text.lower().split()
         marks = [bool(label) and (w in telling or any(w[:n] + b"*" in telling for n in (4, 5, 6) if len(w) > n)) for w in words]
         for a in range(0, len(words), SEGMENT):
             part, told = words[a : a + SEGMENT], marks[a : a + SEGMENT]
-            if a == 0 or any(told):
-                pad = SEGMENT - len(part)
-                ids.append([features(w) for w in part] + [(0,) * 7] * pad)
-                labels.append(told + [False] * pad)
-                mask.append([True] * len(part) + [False] * pad)
-    return np.array(ids).reshape(-1, SEGMENT, 7), np.array(labels, int).reshape(-1, SEGMENT), np.array(mask, bool).reshape(-1, SEGMENT)
+            pad = SEGMENT - len(part)
+            ids.append(np.array([known(w) for w in part] + [(0,) * 7] * pad, np.int32))
+            labels.append(told + [False] * pad)
+            mask.append([True] * len(part) + [False] * pad)
+    return np.array(ids, np.int32).reshape(-1, SEGMENT, 7), np.array(labels, int).reshape(-1, SEGMENT), np.array(mask, bool).reshape(-1, SEGMENT)
 
 
 def _pairwise(evidence: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +165,9 @@ def train_tagger(texts: list[bytes], toxic: np.ndarray, epochs: int = 6, seed: i
     tagger = SpanTagger(np.zeros(FEATURES), np.zeros((2, 2)))
     tagger.weights[0] = -4.0
     ids, labels, mask = _segments(texts, toxic, _telling(texts, toxic))
-    whole = np.flatnonzero(mask.all(axis=1) | (labels.sum(axis=1) > 0))
     rng, squares, move_squares = np.random.default_rng(seed), np.full(FEATURES, 1e-2), np.full((2, 2), 1.0)
-    for _ in range(epochs if len(whole) else 0):
-        for batch in np.array_split(rng.permutation(whole), -(-len(whole) // 256)):
+    for _ in range(epochs if len(ids) else 0):
+        for batch in np.array_split(rng.permutation(len(ids)), -(-len(ids) // 256)):
             evidence = np.where(mask[batch], tagger.weights[ids[batch]].sum(axis=2), -20.0)
             token, pairs = _pairwise(evidence, tagger.moves)
             error = np.where(mask[batch], labels[batch] - token, 0.0)
@@ -208,7 +208,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -
         for label in (0, 1)
     ]
     chosen = F.broadcast(classes[0].unionByName(classes[1]))
-    rows = docs.join(chosen, F.col("doc_id") == F.col("labelled")).select(F.coalesce("text", F.lit("")).alias("text"), "toxic").collect()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.join(chosen, F.col("doc_id") == F.col("labelled")).select("text", "toxic").collect()
     by_text = {row["text"].encode(): int(row["toxic"]) for row in sorted(rows)}
     return list(by_text), np.array(list(by_text.values()), dtype=np.int64)
 

@@ -36,12 +36,13 @@ def test_common_lines_match_brute_force(docs, texts):
     white = b" \t\n\x0b\x0c\r"
     split = [(t or "").encode().split(b"\n") for t in texts]
     found = collections.Counter(key for ls in split for key in {line.strip(white).lower() for line in ls})
-    got = {r["doc_id"]: r for r in lines.drop_common_lines(docs, min_docs=3).collect()}
+    clashing = docs.withColumn("line_count", F.lit(1))
+    got = {r["doc"]["doc_id"]: r for r in lines.drop_common_lines(clashing, min_docs=3).collect()}
     assert len(got) == len(texts)
     for i, ls in enumerate(split):
         kept = [line for line in ls if not line.strip(white) or found[line.strip(white).lower()] < 3]
-        assert got[i]["text"] == b"\n".join(kept).decode()
-        assert (got[i]["line_count"], got[i]["lines_dropped"], got[i]["doc"]) == (len(ls), len(ls) - len(kept), "clash")
+        assert got[i]["doc"]["text"] == b"\n".join(kept).decode()
+        assert (got[i]["line_count"], got[i]["lines_dropped"], got[i]["doc"]["doc"]) == (len(ls), len(ls) - len(kept), "clash")
 
 
 def test_repeated_rows_and_empty_tables_keep_their_rows(spark, docs):
@@ -128,6 +129,22 @@ def test_mixing_keeps_stated_weights(spark):
         mixing.mix_sources(docs, targets=targets.where("source = 'a'")).collect()
 
 
+def test_a_source_repeats_as_often_as_its_weight_needs(spark):
+    docs = spark.createDataFrame([(i, "t", "ab"[i % 2], "clash", 0) for i in range(800)], SCHEMA)
+    targets = spark.createDataFrame([("a", 0.95), ("b", 0.05)], "source string, weight double")
+    placed = mixing.mix_sources(docs, targets=targets).collect()
+    assert {r["doc"]["doc_id"] for r in placed} == set(range(800))
+    assert abs(sum(r["doc"]["source"] == "a" for r in placed) / len(placed) - 0.95) < 0.01
+    with pytest.raises(Exception, match="more than 4 passes"):
+        mixing.mix_sources(docs, targets=targets, max_passes=4).collect()
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a + " more"), (3, b + " more")], "doc_id long, text string")
+    assert {r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == {1}
+
+
 def test_hundreds_of_small_sources_keep_their_weights(spark):
     names = ["big"] * 8000 + [f"s{i % 400}" for i in range(8000)]
     rows = [(i, "t", name, "clash", 0) for i, name in enumerate(names)]
