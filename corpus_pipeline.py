@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what the one before kept, is written as Parquet and read again,
-so a failed run resumes from plain files and no plan grows long.
+so no plan grows long. A run with a work folder of its own can be started again:
+it goes on after the last stage that was finished there.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import lines, mixing, near_dedup, packing, quality
 from flightlens.llm.queries import word_tokenizer
-from flightlens.session import scratch_path
+from flightlens.session import scratch_path, write_once
 from flightlens.sources.tables import read_table
 
 
@@ -22,7 +23,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes the lines that ten or more documents share out of all of them."""
-    cleaned = lines.drop_common_lines(docs).select(docs.columns)
+    cleaned = lines.drop_common_lines(docs).select("doc.*")
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -32,8 +33,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats documents of small sources until every source has its target weight."""
-    return mixing.mix_sources(docs).select("doc.*")
+    """Repeats documents of small sources until every source has its target weight, and stores all in mixed order."""
+    return mixing.mix_sources(docs).repartitionByRange("place").sortWithinPartitions("place").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,11 +51,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the stored documents; returns the packed pieces."""
+def run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages over the stored documents; returns the packed pieces.
+
+    Stages are kept in ``work_dir``, by default a new folder. Those that an earlier
+    run finished there are read, not repeated.
+    """
+    work_dir = work_dir or scratch_path(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        path = scratch_path(spark, "corpus")
-        stage(spark, docs, data_dir).write.parquet(path)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{work_dir}/{number}-{name.replace(' ', '-')}"
+        write_once(spark, path, lambda new: stage(spark, docs, data_dir).write.parquet(new))
         docs = spark.read.parquet(path)
     return docs
