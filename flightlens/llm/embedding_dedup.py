@@ -26,6 +26,10 @@ BLOCKS = 8
 GRID_DIMS = 2
 SIDE_ROWS = 65_536  # most rows of either side of a grid cell that one task compares
 
+#: What a row does in a cell: it lives elsewhere; it lives there; in a crowded cell, it is compared as one
+#: that lives there, and once more as a partner of those.
+NEAR, HOME, CROWDED_HOME, CROWDED_PARTNER = range(4)
+
 
 def rotated_units(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors after a fixed rotation that spreads any pattern over all coordinates.
@@ -55,7 +59,10 @@ def block_distances(a: np.ndarray, b: np.ndarray, blocks: int) -> np.ndarray:
 
 
 def _cells(units: np.ndarray, blocks: int, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """``(row numbers, cell ids, is home)``: where each vector lives, and every cell its ball reaches into."""
+    """``(row numbers, cell ids, is home)``: where each vector lives, and every later cell its ball reaches into.
+
+    Of two close vectors in different cells, the one in the earlier cell thus visits the other, and no pair meets twice.
+    """
     dims = min(GRID_DIMS, units.shape[1] // blocks)
     side, reach, rows = 2.001 * radius, radius * (1 + 1e-9), np.arange(len(units))
     for block in range(blocks):
@@ -64,29 +71,36 @@ def _cells(units: np.ndarray, blocks: int, radius: float) -> Iterator[tuple[np.n
         number = lambda cell: np.ravel_multi_index(
             (np.full(len(cell), block), *(cell + (1 << 19)).T), (64, *[1 << 20] * dims)
         )
-        yield rows, number(np.floor(at / side).astype(np.int64)), True
+        home = number(np.floor(at / side).astype(np.int64))
+        yield rows, home, True
         for corner in product((False, True), repeat=dims):
-            fresh = ~((low == high) & np.array(corner)).any(axis=1)
-            yield rows[fresh], number(np.where(corner, high, low)[fresh]), False
+            cell = number(np.where(corner, high, low))
+            fresh = ~((low == high) & np.array(corner)).any(axis=1) & (cell > home)
+            yield rows[fresh], cell[fresh], False
 
 
 def _links(
-    home: tuple[np.ndarray, ...], near: tuple[np.ndarray, ...], block: int, blocks: int, share: float, cosine: float
+    home: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...], own: int, block: int, blocks: int, share: float, cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers (home, near) of the pairs that link and that no earlier block finds, in strips."""
-    (ids, units), (other_ids, other_units) = home, near
+    """Row numbers (home, others) of the pairs that link and that no earlier block finds, in strips.
+
+    The first ``own`` of the others live in the cell too. They, like the home rows,
+    come by falling id, and only pairs with the greater id at home count.
+    """
+    (ids, units), (other_ids, other_units) = home, others
     width = units.shape[1] // blocks
     part = slice(block * width, (block + 1) * width)
     a, b = units[:, part].astype(np.float32), other_units[:, part].astype(np.float32)
     half = (b * b).sum(axis=1) / 2
-    rows = max(1, (1 << 22) // len(b))
+    rows = min(1024, max(1, (1 << 22) // max(1, len(b))))
     for start in range(0, len(a), rows):
         strip = a[start : start + rows]
-        close = strip @ b.T - half >= ((strip * strip).sum(axis=1, keepdims=True) - share) / 2 - 1e-5
-        close &= ids[start : start + rows, None] > other_ids
+        skip = int(np.searchsorted(-other_ids[:own], -ids[start], side="right"))
+        close = strip @ b[skip:].T - half[skip:] >= ((strip * strip).sum(axis=1, keepdims=True) - share) / 2 - 1e-5
+        close[:, : own - skip] &= ids[start : start + rows, None] > other_ids[skip:own]
         i, j = np.nonzero(close)
         for k in range(0, len(i), 1 << 16):
-            x, y = i[k : k + (1 << 16)] + start, j[k : k + (1 << 16)]
+            x, y = i[k : k + (1 << 16)] + start, j[k : k + (1 << 16)] + skip
             same = (units[x] * other_units[y]).sum(axis=1) >= cosine
             x, y = x[same], y[same]
             within = block_distances(units[x], other_units[y], blocks) <= share
@@ -157,34 +171,42 @@ def similar_vectors(
     cells = copies.select("first", "copies", "vector").mapInArrow(
         spread, "dims bigint, cell bigint, home boolean, id bigint, copies bigint, unit binary"
     )
-    parts = lambda own: F.ceil(F.count_if(own) / SIDE_ROWS).cast("int")
+    parts = lambda rows: F.ceil(rows / SIDE_ROWS).cast("int")
     crowded = (
         cells.groupBy(F.col("dims").alias("d"), F.col("cell").alias("c"))
-        .agg(parts(F.col("home")).alias("homes"), parts(~F.col("home")).alias("nears"))
-        .where("homes > 1 or nears > 1")
+        .agg(parts(F.count_if("home")).alias("homes"), parts(F.count(F.lit(1))).alias("others"))
+        .where("others > 1")
     )
-    own = F.when(F.col("home"), F.col("homes")).otherwise(F.col("nears"))
-    other = F.when(F.col("home"), F.col("nears")).otherwise(F.col("homes"))
+    crowded_roles = F.when(F.col("home"), F.array(F.lit(CROWDED_HOME), F.lit(CROWDED_PARTNER))).otherwise(F.array(F.lit(NEAR)))
+    roles = F.when(F.col("d").isNotNull(), crowded_roles).otherwise(F.array(F.when(F.col("home"), F.lit(HOME)).otherwise(F.lit(NEAR))))
+    at_home = F.col("role").isin(HOME, CROWDED_HOME)
+    own = F.when(at_home, F.col("homes")).otherwise(F.col("others"))
+    other = F.when(at_home, F.col("others")).otherwise(F.col("homes"))
     dealt = (
         cells.join(crowded, (F.col("dims") == F.col("d")) & (F.col("cell") == F.col("c")), "left")
+        .withColumn("role", F.explode(roles))
         .withColumn("mine", F.coalesce(F.pmod(F.xxhash64("id"), own), F.lit(0)).cast("long"))
         .withColumn("theirs", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)).cast("long") - 1)))
-        .withColumn("task", F.when(F.col("home"), F.col("mine") * 2**31 + F.col("theirs")).otherwise(F.col("theirs") * 2**31 + F.col("mine")))
+        .withColumn("task", F.when(at_home, F.col("mine") * 2**31 + F.col("theirs")).otherwise(F.col("theirs") * 2**31 + F.col("mine")))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dims, cell, _, home, ids, count, unit in each_block(batches, 3):
-            home, ids, count = (c.to_numpy() for c in (home, ids, count))
-            if home.all() or not home.any():
+        for dims, cell, _, role, ids, count, unit in each_block(batches, 3):
+            role, ids, count = (c.to_numpy() for c in (role, ids, count))
+            falling = np.argsort(-ids, kind="stable")
+            home = falling[np.isin(role[falling], (HOME, CROWDED_HOME))]
+            own = falling[np.isin(role[falling], (HOME, CROWDED_PARTNER))]
+            others = np.r_[own, np.flatnonzero(role == NEAR)]
+            if not len(home) or len(ids) < 2:
                 continue
             units = np.frombuffer(b"".join(unit.to_pylist()), np.float64).reshape(len(ids), -1)
             blocks = min(BLOCKS, units.shape[1])
             grid = min(GRID_DIMS, units.shape[1] // blocks)
-            sides = [(ids[s], units[s]) for s in (home, ~home)]
-            weights = [count[s] for s in (home, ~home)]
+            sides = [(ids[s], units[s]) for s in (home, others)]
+            weights = [count[s] for s in (home, others)]
             links = [np.zeros(len(w), np.int64) for w in weights]
             root, edges = np.arange(len(weights[1])), []
-            for x, y in _links(*sides, int(cell[0].as_py()) >> (20 * grid), blocks, distance / blocks, cosine):
+            for x, y in _links(*sides, len(own), int(cell[0].as_py()) >> (20 * grid), blocks, distance / blocks, cosine):
                 np.add.at(links[0], x, weights[1][y])
                 np.add.at(links[1], y, weights[0][x])
                 for i, found in zip(*_by_first(x, y)):
@@ -199,7 +221,7 @@ def similar_vectors(
 
     order = ["dims", "cell", "task"]
     found = (
-        dealt.select(*order, "home", "id", "copies", "unit")
+        dealt.select(*order, "role", "id", "copies", "unit")
         .repartition(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(compare, "a bigint, b bigint, links bigint")

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flightlens.llm import attention, corpus_fit, embedding_dedup, language_model, toxicity
@@ -15,7 +16,9 @@ from flightlens.sources.tables import read_table
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_similar_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("side_rows", [65_536, 5])
+def test_similar_vectors_match_brute_force(spark, monkeypatch, side_rows):
+    monkeypatch.setattr(embedding_dedup, "SIDE_ROWS", side_rows)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 12))
     vectors = [v.tolist() for v in np.concatenate([base, base[:20] + rng.normal(0, 0.2, (20, 12)), base[:5], 3 * base[:5]])]
