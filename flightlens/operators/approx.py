@@ -6,7 +6,8 @@ distinct values. With ``lg_k = 16`` the relative standard error is about
 0.4%, so 5% is more than ten standard errors; below a few thousand values the
 sketch still keeps its exact list of hashed values, so small counts come out
 exact. Quantiles use Spark's ``percentile_approx`` whose rank error is at most
-``n / accuracy``.
+``n / accuracy``. Shared groups of two airlines come from theta sketches, which can
+be intersected.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.cooccurrence import pair_counts
-
 SKETCH_LG_K = 16
+PAIR_SKETCH_LG_K = 22
 QUANTILE_ACCURACY = 10_000
 
 
@@ -56,13 +56,34 @@ def airtime_quantiles_by_route(flights: DataFrame, accuracy: int = QUANTILE_ACCU
     )
 
 
-def pair_count_estimates(flights: DataFrame) -> DataFrame:
-    """Pair co-occurrence counts within the stated error, for groups of any size.
+def pair_count_estimates(flights: DataFrame, lg_k: int = PAIR_SKETCH_LG_K, parts: int = 8) -> DataFrame:
+    """Estimated number of (date, origin) groups that each pair of airlines shares, for groups of any size.
+
+    One theta sketch per airline holds its groups; the intersection of two
+    sketches estimates what they share. Groups are never gathered or expanded, so
+    one with very many airlines costs no more than its rows. A sketch keeps up to
+    2 ** ``lg_k`` hashed groups and is exact below that. Beyond, the relative
+    standard error is the root of (groups of either / shared groups) / 2 ** ``lg_k``:
+    half a percent for pairs that share a hundredth of their groups.
 
-    The exact pair job already reads the data once, drops repeated rows on the
-    map side and splits very large groups into blocks, so its counts are used
-    as the estimates: the error is zero, inside any bound.
+    Airlines meet in blocks: each is dealt into one of ``parts`` and sent to every
+    pair of parts that includes its own.
     """
-    return pair_counts(flights.select("FlightDate", "Origin", "Airline")).select(
-        "flight_1", "flight_2", F.col("common_origin").alias("common_origin_estimate")
+    group = F.concat_ws("|", F.coalesce(F.unix_date("FlightDate").cast("string"), F.lit("-")), F.coalesce(F.concat(F.lit("="), "Origin"), F.lit("-")))
+    sketches = (
+        flights.where(F.col("Airline").isNotNull())
+        .groupBy("Airline")
+        .agg(F.theta_sketch_agg(group, lg_k).alias("sketch"))
+        .withColumn("part", F.pmod(F.xxhash64("Airline"), F.lit(parts)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .select("Airline", "sketch", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+    left = sketches.select("low", "high", F.col("Airline").alias("flight_1"), F.col("sketch").alias("s1"), F.col("part").alias("p1"))
+    right = sketches.select("low", "high", F.col("Airline").alias("flight_2"), F.col("sketch").alias("s2"), F.col("part").alias("p2"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("s1", "s2"))
+    return (
+        left.join(right, ["low", "high"])
+        .where("flight_1 < flight_2 and (p1 != p2 or low = high)")
+        .select("flight_1", "flight_2", shared.cast("long").alias("common_origin_estimate"))
+        .where("common_origin_estimate > 0")
     )

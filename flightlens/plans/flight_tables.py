@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.operators import airline_sets
 from flightlens.operators import cooccurrence as co
 from flightlens.operators import metrics as m
+from flightlens.operators.effects import airline_effects
 from flightlens.operators.restated import monthly_answers
 from flightlens.operators.summary import summary_answers, summary_sentences
 from flightlens.sources.lines import line_triples
@@ -127,3 +128,7 @@ def monthly_answers_restated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airline_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return airline_sets.top_airline_groups(flights(spark, data_dir))
+
+
+def airline_cancellation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airline_effects(flights(spark, data_dir))

@@ -14,6 +14,7 @@ updates replace only the rows of some keys.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _level(folder: str) -> int:
+    """How often the rows of a folder have been merged."""
+    found = re.search(r"/level-(\d+)-[0-9a-f]+$", folder)
+    return int(found[1]) if found else 0
+
+
 def _bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
 
@@ -124,21 +131,26 @@ class VersionedState:
         stored = self.tables().get(name, {})
         return {**stored, **{b: self._compacted(name, stored.get(b, []) + new) for b, new in written.items()}}
 
-    def appended(self, name: str, new_folder: str, compact_every: int = 32) -> list[str]:
-        """Folders of table ``name`` after adding ``new_folder``, compacted when there are many.
+    def appended(self, name: str, new_folder: str, fan: int = 8) -> list[str]:
+        """Folders of table ``name`` after adding ``new_folder``, merged level by level (see ``_compacted``)."""
+        return self._compacted(name, list(self.tables().get(name, [])) + [new_folder], fan)
 
-        Reading hundreds of small folders gets slow, so once ``compact_every``
-        folders accumulate they are rewritten as one new folder. The old
-        folders stay on disk, no longer referenced by later commits.
-        """
-        return self._compacted(name, list(self.tables().get(name, [])) + [new_folder], compact_every)
+    def _compacted(self, name: str, folders: list[str], fan: int = 8) -> list[str]:
+        """``folders`` with every ``fan`` of one level merged into one of the next.
 
-    def _compacted(self, name: str, folders: list[str], compact_every: int = 32) -> list[str]:
-        if len(folders) < compact_every:
+        Reading hundreds of small folders gets slow. New ones have level 0, and only
+        folders of the same level are merged, so a large old one is left alone until
+        there are as many of its size. A row is thus rewritten once per level, which
+        grows with the logarithm of the history. Merged folders stay on disk, no
+        longer referenced by later commits.
+        """
+        level = min(map(_level, folders))
+        same = [folder for folder in folders if _level(folder) == level]
+        if len(same) < fan:
             return folders
-        merged = self.new_path(name)
-        self.spark.read.parquet(*folders).write.parquet(merged)
-        return [merged]
+        merged = f"{self.root}/{name}/level-{level + 1}-{uuid.uuid4().hex}"
+        self.spark.read.parquet(*same).write.parquet(merged)
+        return self._compacted(name, [folder for folder in folders if folder not in same] + [merged], fan)
 
     def commit(self, batch_id: str | list[str], tables: dict) -> dict:
         """Record a new state naming ``tables``; ``batch_id`` (one or several) joins the applied batches.

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.functions.flags import flag_is_true
 from flightlens.functions.times import utc_date
-from flightlens.operators.jobs import OBSERVATION_COLUMNS, distinct_observations, polling_sessions
+from flightlens.operators.jobs import FINAL_STATES, OBSERVATION_COLUMNS, distinct_observations, polling_sessions
 from flightlens.operators.reports import audit_states, latest_report_files, report_state, run_reports
 from flightlens.plans.merge import merge_pair_batch, merge_status_batch, null_safe_equal, rows_in_range
 from flightlens.plans.versioned import VersionedState, buckets_of, read_text
@@ -236,3 +236,57 @@ def job_run_sessions_stream(
         state.commit(named, {"observations": observations, "sessions": state.replaced_buckets("sessions", written)})
 
     return _start(events.writeStream.foreachBatch(apply), checkpoint, available_now)
+
+
+def submissions_and_observations(submissions: DataFrame, events: DataFrame) -> DataFrame:
+    """Both as one stream: a job's request and ids with ``submitted_at``, an observation's job and state with ``recorded_at``."""
+    text, number, time = (F.lit(None).cast(kind) for kind in ("string", "bigint", "timestamp"))
+    accepted = (F.col("http_status") == 201) & F.col("job_id").isNotNull()
+    return submissions.select(
+        "request_id", F.when(accepted, F.col("job_id")).alias("job_id"), "cluster_name", "submitted_at", time.alias("recorded_at"), text.alias("state")
+    ).unionByName(
+        events.select(number.alias("request_id"), "job_id", text.alias("cluster_name"), time.alias("submitted_at"), "recorded_at", "state")
+    )
+
+
+def unfinished_jobs_stream(
+    arriving: DataFrame, state_root: str, checkpoint: str, limit_minutes: int = 60, available_now: bool = True
+) -> StreamingQuery:
+    """Add to the stored table ``unfinished`` every accepted job not known to have ended within the limit.
+
+    ``arriving`` are ``submissions_and_observations``, each kind in its order of
+    time. A job is judged once both kinds have passed its deadline, since an end
+    recorded in time could arrive until then. The size of micro-batches therefore
+    does not matter, and nothing already judged is taken back.
+
+    The state holds only jobs that still wait, and ends that could still matter:
+    about the last ``limit_minutes`` of both, however long the history.
+    """
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        state = VersionedState(spark, state_root)
+        named = batch_name(spark, checkpoint, epoch_id)
+        if state.applied(named):
+            return
+        waiting = state.read("waiting")
+        rows = batch if waiting is None else batch.unionByName(waiting)
+        submitted, recorded = rows.agg(F.max(F.unix_micros("submitted_at")), F.max(F.unix_micros("recorded_at"))).first()
+        passed = F.lit(None if None in (submitted, recorded) else min(submitted, recorded)).cast("long")
+        limit = F.make_dt_interval(mins=F.lit(limit_minutes))
+        started = F.col("submitted_at").isNotNull()
+        is_judged = lambda start: F.coalesce(F.unix_micros(start + limit) < passed, F.lit(False))
+        rows = rows.withColumn("done", is_judged(F.coalesce("submitted_at", "recorded_at")))
+        due = rows.where(started & F.col("job_id").isNotNull() & F.col("done")).withColumn("deadline", F.col("submitted_at") + limit)
+        ends = rows.where(~started & F.col("state").isin(*FINAL_STATES)).select(F.col("job_id").alias("ended"), F.col("recorded_at").alias("ended_at"))
+        in_time = (F.col("job_id") == F.col("ended")) & F.col("ended_at").between(F.col("submitted_at"), F.col("deadline"))
+        unfinished, kept = state.new_path("unfinished"), state.new_path("waiting")
+        late = due.join(ends, in_time, "left_anti")
+        late.select("request_id", "job_id", "cluster_name", "submitted_at", "deadline").write.parquet(unfinished)
+        # The latest row of each kind stays too: it tells up to when that kind has arrived.
+        latest = (F.unix_micros("submitted_at") == F.lit(submitted)) | (F.unix_micros("recorded_at") == F.lit(recorded))
+        matters = F.when(started, F.col("job_id").isNotNull()).otherwise(F.col("state").isin(*FINAL_STATES))
+        rows.where(F.coalesce(latest, F.lit(False)) | (matters & ~F.col("done"))).drop("done").distinct().write.parquet(kept)
+        state.commit(named, {"unfinished": state.appended("unfinished", unfinished), "waiting": [kept]})
+
+    return _start(arriving.writeStream.foreachBatch(apply), checkpoint, available_now)

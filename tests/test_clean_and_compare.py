@@ -3,9 +3,15 @@
 import datetime as dt
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from flightlens.operators.airline_sets import top_airline_groups
+from flightlens.operators.approx import pair_count_estimates
 from flightlens.operators.concurrency import peak_concurrency
+from flightlens.operators.cooccurrence import pair_counts
 from flightlens.operators.delays import delay_propagation, late_departure_causes
+from flightlens.operators.effects import airline_effects
 from flightlens.operators.metrics import cancellation_excess_by_origin
 from flightlens.operators.report_diff import report_changes
 from flightlens.operators.restated import monthly_answers
@@ -180,3 +186,28 @@ def test_airline_groups_of_every_size(spark):
         (3, 1, ["b", "c", "d"], 3), (3, 2, ["a", "b", "c"], 2), (3, 3, ["a", "b", "d"], 1), (3, 4, ["a", "c", "d"], 1),
         (4, 1, ["a", "b", "c", "d"], 1),
     ]
+
+
+def test_cancellation_effects_match_least_squares(spark):
+    rng = random.Random(8)
+    flights = [(D1 if rng.random() < 0.5 else D2, rng.choice("abcd"), rng.choice("XYZ"), str(rng.randrange(2))) for _ in range(200)]
+    flights += [(D1, name, "apart", str(rng.randrange(2))) for name in "ppqqq"] + [(D2, "alone", "W", "1"), (D1, " A ", "X", "1")]
+    got = airline_effects(spark.createDataFrame([*flights, (None, "a", "X", "1")], "FlightDate date, Airline string, Origin string, Cancelled string"))
+    names = [f[1].strip().lower() for f in flights]
+    columns = sorted(set(names)) + sorted({(str(f[0]), f[2]) for f in flights}, key=repr)
+    model = np.array([[c == name or c == (str(f[0]), f[2]) for c in columns] for f, name in zip(flights, names)], float)
+    effects = dict(zip(columns, np.linalg.lstsq(model, [int(f[3]) for f in flights], rcond=None)[0]))
+    for together in ("abcd", "pq", ["alone"]):
+        mean = np.mean([effects[name] for name in names if name in together])
+        for r in got.where(F.col("airline").isin(*together)).collect():
+            assert abs(r.excess_rate - (effects[r.airline] - mean)) < 2e-6
+            assert r.flights == names.count(r.airline) and r.cancel_rate == r.cancelled / r.flights
+
+
+def test_shared_groups_are_estimated_from_sketches(spark):
+    flights = [(D1 + dt.timedelta(days=i), a, "X") for i in range(3000) for a in "abc" if i % {"a": 2, "b": 3, "c": 1}[a] == 0]
+    df = spark.createDataFrame([*flights, (None, "a", None), (None, "b", None)], "FlightDate date, Airline string, Origin string")
+    exact = {tuple(r) for r in pair_counts(df).collect()}
+    assert {tuple(r) for r in pair_count_estimates(df).collect()} == exact
+    rough = {tuple(r)[:2]: r[2] for r in pair_count_estimates(df, lg_k=10).collect()}
+    assert all(abs(rough[a, b] / n - 1) < 0.25 for a, b, n in exact)

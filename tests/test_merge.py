@@ -103,12 +103,25 @@ def test_compaction_keeps_the_same_pairs(spark, tmp_path):
         merge_pair_batch(spark, root, df.where(F.col("batch") == b), f"b{b}")
     state = VersionedState(spark, root)
     assert len(state.tables()["members"]) == 6
-    folders = state.appended("members", state.tables()["members"][-1], compact_every=3)
+    folders = state.appended("members", state.tables()["members"][-1], fan=7)
     assert len(folders) == 1
     assert spark.read.parquet(*folders).count() == spark.read.parquet(*state.tables()["members"]).count() + spark.read.parquet(state.tables()["members"][-1]).count()
     assert _as_dict(current_pairs(spark, root)) == _as_dict(pair_counts(df))
 
 
+def test_a_large_old_folder_is_not_rewritten(spark, tmp_path):
+    state = VersionedState(spark, str(tmp_path / "state"))
+    for i in range(11):
+        path = state.new_path("rows")
+        spark.range(1000 if i == 0 else 1).write.parquet(path)
+        state.commit(f"b-{i}", {"rows": state.appended("rows", path, fan=4)})
+        if i == 3:
+            (large,) = state.tables()["rows"]
+    folders = state.tables()["rows"]
+    assert large in folders and len(folders) == 5  # two merged ones of four rows' folders, and three new ones
+    assert state.read("rows").count() == 1010
+
+
 def test_stored_rows_are_cut_to_the_batch_dates(spark):
     stored = spark.createDataFrame(
         [(dt.date(2021, 1, 1), "A"), (dt.date(2021, 1, 2), "B"), (None, "C"), (dt.date(2021, 1, 3), "D")],

@@ -91,3 +91,19 @@ def test_session_stream_handles_late_observations(spark, tmp_path):
     jobs.job_run_sessions_stream(source, root, str(tmp_path / "ck")).awaitTermination()
     got = [tuple(r) for r in jobs.read_state_table(spark, root, "sessions").collect()]
     assert got == [("j", t, t + dt.timedelta(minutes=50), 3, "DONE")]
+
+
+def test_unfinished_jobs_do_not_depend_on_batches(spark, tmp_path):
+    t = dt.datetime(2022, 3, 2, 10)
+    at = lambda minutes: t + dt.timedelta(minutes=minutes)
+    submissions = [(1, "a", None, at(0), 201), (2, "b", "c", at(1), 201), (3, "c", "c", at(2), 201), (4, None, "c", at(3), 400), (5, "e", "c", at(62), 201)]
+    events = [("a", "RUNNING", at(1)), ("a", "DONE", at(60)), ("a", "DONE", at(60)), ("b", "DONE", at(61.5)), ("x", "DONE", at(61.9)), ("c", "RUNNING", at(63))]
+    results = []
+    for number, cuts in enumerate(([5, 6], [1, 1], [2, 3])):
+        folder = str(tmp_path / str(number))
+        parts = lambda rows, n: [range(len(rows))[i : i + n] for i in range(0, len(rows), n)]
+        schemas = ("request_id long, job_id string, cluster_name string, submitted_at timestamp, http_status int", "job_id string, state string, recorded_at timestamp")
+        sources = [_stream(spark, rows, schema, f"{folder}/{k}", parts(rows, cuts[k])) for k, (rows, schema) in enumerate(zip((submissions, events), schemas))]
+        jobs.unfinished_jobs_stream(jobs.submissions_and_observations(*sources), f"{folder}/state", f"{folder}/ck").awaitTermination()
+        results.append(sorted(tuple(r) for r in jobs.read_state_table(spark, f"{folder}/state", "unfinished").collect()))
+    assert results[0] == results[1] == results[2] == [(2, "b", "c", at(1), at(61))]
