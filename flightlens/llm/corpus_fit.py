@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from flightlens.session import scratch_path
 PARTS = 32
 #: Sums travel in so many pieces, so that adding them up is several tasks' work.
 PIECES = 16
+#: Partitions whose sums one task adds up at a time, which bounds its memory.
+ADDED_TOGETHER = 32
 TEXTS_TOGETHER, STRIPS_TOGETHER = 256, 512
 
 
@@ -34,6 +37,7 @@ def encoded_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             ids = [np.frombuffer(encoder(t.as_buffer().to_pybytes()), "<u4").astype("<u2").tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["random", "ids"])
+        encoder.known.clear()  # workers live on, and later steps need the memory
 
     text = F.col("text").cast("string")
     return docs.where("text is not null").select(F.xxhash64("doc_id", text), text).mapInArrow(encode, "random long, ids binary")
@@ -47,28 +51,34 @@ def summed(stored: DataFrame, add: Callable[[np.ndarray, list[np.ndarray]], None
     """What ``add(total, texts)`` adds to ``zeros`` over all texts of ``stored (ids)``, a few hundred at a time."""
     size, kind = len(zeros), zeros.dtype
 
-    def pieces(found: dict[int, np.ndarray]) -> pa.RecordBatch:
-        columns = [pa.array(list(found), pa.int32()), pa.array([p.tobytes() for p in found.values()], pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names=["piece", "total"])
+    def pieces(found: dict[int, np.ndarray], group: int) -> pa.RecordBatch:
+        columns = [pa.array(list(found), pa.int32()), pa.array([group] * len(found), pa.int32()), pa.array([p.tobytes() for p in found.values()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["piece", "group", "total"])
 
     def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, kind)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_TOGETHER):
                 add(total, [_whole(t.as_buffer()) for t in batch.column(0).slice(first, TEXTS_TOGETHER)])
-        yield pieces(dict(enumerate(np.array_split(total, PIECES))))
+        yield pieces(dict(enumerate(np.array_split(total, PIECES))), TaskContext.get().partitionId() // ADDED_TOGETHER)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         for batch in batches:
-            for piece, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for piece, part in zip(batch.column(0).to_pylist(), batch.column(2)):
                 found[piece] = found.get(piece, 0) + np.frombuffer(part.as_buffer(), kind)
         if found:
-            yield pieces(found)
+            yield pieces(found, TaskContext.get().partitionId() // (PIECES * ADDED_TOGETHER))
 
-    schema = "piece int, total binary"
-    rows = stored.select("ids").mapInArrow(partition_total, schema).repartition("piece").mapInArrow(add_up, schema).collect()
-    return np.concatenate([np.frombuffer(r["total"], kind) for r in sorted(rows)]) if rows else zeros
+    schema = "piece int, group int, total binary"
+    sums, partitions = stored.select("ids").mapInArrow(partition_total, schema), stored.rdd.getNumPartitions()
+    while partitions:  # a stated number of partitions keeps Spark from putting many pieces into one task
+        groups = -(-partitions // ADDED_TOGETHER)
+        place = F.col("group") * PIECES + F.col("piece")
+        sums = sums.repartitionById(groups * PIECES, place).mapInArrow(add_up, schema)
+        partitions = groups if groups > 1 else 0
+    rows = [(r["piece"], r["total"]) for r in sums.select("piece", "total").collect()]
+    return np.concatenate([np.frombuffer(total, kind) for _, total in sorted(rows)]) if rows else zeros
 
 
 def corpus_profile(stored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +119,7 @@ def fit_to_corpus(docs: DataFrame, tokenizer: str, sample: int) -> AttentionMode
     spark = docs.sparkSession
     path = scratch_path(spark, "subwords")
     parts = encoded_texts(docs, tokenizer).withColumn("part", F.pmod("random", F.lit(PARTS)).cast("int"))
-    parts.write.partitionBy("part").option("compression", "zstd").parquet(path)
+    parts.hint("rebalance", "part").write.partitionBy("part").option("compression", "zstd").parquet(path)
     stored = spark.read.schema("random long, ids binary, part int").parquet(path)
     counts, company = corpus_profile(stored)
     last = stored.select("random").orderBy("random").limit(sample).agg(F.max("random")).first()[0]
