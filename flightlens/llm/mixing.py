@@ -157,7 +157,8 @@ def mix_sources(
     order = F.xxhash64(F.col(f"doc.`{doc_id}`"), F.lit(1))
     sections = sizes.where(F.col("rows") > SECTION_ROWS)
     sections = sections.select(F.col("source").alias("s"), F.ceil(F.col("rows") / SECTION_ROWS).alias("sections"))
-    dealt = keyed.join(sections, F.col("source") == F.col("s"), "left").select(
+    # Sent to every task, one row per source with thousands of rows: a join by source would put a large source into one task.
+    dealt = keyed.join(F.broadcast(sections), F.col("source") == F.col("s"), "left").select(
         "doc", "source", order.alias("random"), F.pmod(order, F.coalesce("sections", F.lit(1))).alias("section")
     )
     section_sizes = dealt.groupBy(F.col("source").alias("of"), F.col("section").alias("nth")).agg(F.count(F.lit(1)).alias("n"))
