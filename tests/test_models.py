@@ -50,9 +50,8 @@ def test_delay_pairs_follow_each_aircraft_day(spark):
         "message_id long, Airline string, Tail_Number string, FlightDate date, CRSDepTime int, Origin string, "
         "Dest string, DepDelay double, ArrDelay double, Cancelled string, ingested_at timestamp"
     )
-    pairs = delays.consecutive_legs(spark.createDataFrame(legs, schema)).collect()
-    assert sorted((r.Airline, r.prev_arr_delay, r.next_dep_delay) for r in pairs) == [("A", 12.0, 15.0), ("A", 20.0, 30.0)]
-    summary = {r.airline: r for r in delays.delay_propagation(spark.createDataFrame(legs, schema)).collect()}
-    a = summary["A"]
-    assert a.leg_pairs == 2 and a.carried_share == pytest.approx(1.0)
+    (a,) = delays.delay_propagation(spark.createDataFrame(legs, schema)).collect()
+    # Arrivals 20 and 12 minutes late were followed by departures 30 and 15 minutes late.
+    assert (a.airline, a.leg_pairs, a.avg_arr_delay, a.avg_next_dep_delay) == ("a", 2, 16.0, 22.5)
+    assert (a.late_arrivals, a.passed_on_share) == (1, 1.0)
     assert a.carry_slope == pytest.approx((30.0 - 15.0) / (20.0 - 12.0))
