@@ -183,6 +183,13 @@ def _prefix(sentence: F.Column, suffix: str) -> F.Column:
     )
 
 
+def airtime_answer(sentence: F.Column) -> F.Column:
+    """The number in the air-time sentence; NULL if the wording differs or it is no number."""
+    text = _prefix(sentence, Q3_SUFFIX)
+    decimal = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$|^(nan|inf|-inf)$"
+    return F.when(text.rlike(decimal), text.try_cast("double"))
+
+
 def answers_by_run(submissions: DataFrame, files: DataFrame) -> DataFrame:
     """Typed answers parsed back from each ok summary report's sentences."""
     entries = summary_entries(ok_documents(submissions, files))
@@ -193,11 +200,9 @@ def answers_by_run(submissions: DataFrame, files: DataFrame) -> DataFrame:
     q5 = _prefix(F.col("s5"), Q5_SUFFIX)
     p2 = _prefix(F.col("s2"), Q2_SUFFIX)
     p4 = _prefix(F.col("s4"), Q4_SUFFIX)
-    p3 = _prefix(F.col("s3"), Q3_SUFFIX)
     q2 = F.when(p2.rlike(r"^-?[0-9]+$"), p2.try_cast("long"))
     q4 = F.when(p4.rlike(r"^-?[0-9]+$"), p4.try_cast("long"))
-    decimal = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$|^(nan|inf|-inf)$"
-    q3 = F.when(p3.rlike(decimal), p3.try_cast("double"))
+    q3 = airtime_answer(F.col("s3"))
     return wide.select(
         "base_path",
         q1.alias("q1_airline"),

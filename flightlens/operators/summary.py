@@ -88,24 +88,22 @@ def _name_text(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit("None"))
 
 
-def _qa(question: str, answer: F.Column) -> F.Column:
-    return F.struct(F.lit(question).alias("question"), answer.cast("string").alias("answer"))
-
-
-def summary_sentences(answers: DataFrame) -> DataFrame:
-    """Five rows ``(question, answer)`` q1..q5 from the one-row answers.
+def answer_sentences() -> dict[str, F.Column]:
+    """The sentence of each question q1..q5, made from the columns of the typed answers.
 
     A NULL winning airline prints as ``None``; an empty answer keeps the
     leading space; the mean prints as Python prints floats (``301.0``).
     """
-    return answers.select(
-        F.inline(
-            F.array(
-                _qa("q1", F.concat(_name_text("jan_airline"), F.lit(Q1_SUFFIX))),
-                _qa("q2", F.concat(F.col("diverted_count").cast("string"), F.lit(Q2_SUFFIX))),
-                _qa("q3", F.concat(python_float_text("avg_airtime"), F.lit(Q3_SUFFIX))),
-                _qa("q4", F.concat(F.col("missing_dates").cast("string"), F.lit(Q4_SUFFIX))),
-                _qa("q5", F.concat(_name_text("nov_airline"), F.lit(Q5_SUFFIX))),
-            )
-        )
-    )
+    return {
+        "q1": F.concat(_name_text("jan_airline"), F.lit(Q1_SUFFIX)),
+        "q2": F.concat(F.col("diverted_count").cast("string"), F.lit(Q2_SUFFIX)),
+        "q3": F.concat(python_float_text("avg_airtime"), F.lit(Q3_SUFFIX)),
+        "q4": F.concat(F.col("missing_dates").cast("string"), F.lit(Q4_SUFFIX)),
+        "q5": F.concat(_name_text("nov_airline"), F.lit(Q5_SUFFIX)),
+    }
+
+
+def summary_sentences(answers: DataFrame) -> DataFrame:
+    """Five rows ``(question, answer)`` q1..q5 from the one-row answers."""
+    rows = [F.struct(F.lit(q).alias("question"), text.alias("answer")) for q, text in answer_sentences().items()]
+    return answers.select(F.inline(F.array(*rows)))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import concurrency, jobs, quality, report_diff, reports
+from flightlens.operators import concurrency, jobs, quality, recheck, report_diff, reports
 from flightlens.sources.tables import read_table
 
 # Moment at which job_state_as_of looks at the job table by default.
@@ -121,3 +121,7 @@ def cluster_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_diff.report_changes(_t(spark, data_dir, "report_files"))
+
+
+def summary_report_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recheck.recheck_summaries(_t(spark, data_dir, "flight_records"), _t(spark, data_dir, "report_files"))
