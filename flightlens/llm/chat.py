@@ -15,11 +15,13 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Turns of one conversation that are formatted together; later ones start a new section.
+from flightlens.session import checkpoint_root
+
+#: Turns of one conversation that are formatted together; the next ones start a new section.
 SECTION_TURNS = 4096
 
 MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST] ", " [/INST]"), "assistant": ("", "</s>")}
@@ -68,14 +70,14 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def choose_spans(tokens: np.ndarray, budget: int, history: int) -> Iterator[tuple[int, int, int]]:
+def choose_spans(tokens: np.ndarray, budget: int, history: int, new: int = 0) -> Iterator[tuple[int, int, int]]:
     """Turn-aligned windows ``(first repeated, first new, end)`` over turns of the given token counts.
 
     Prefix sums tell how many new turns fit beside at most ``history`` tokens of
     repeated ones. A turn longer than the budget has a window to itself, whole.
+    The first ``new`` turns were shown before and serve as history only.
     """
     total = np.r_[0, np.cumsum(tokens)]
-    new = 0
     while new < len(tokens):
         first = int(np.searchsorted(total, total[new] - history)) if new else 0
         end = int(np.searchsorted(total, total[first] + budget, side="right")) - 1
@@ -86,6 +88,27 @@ def choose_spans(tokens: np.ndarray, budget: int, history: int) -> Iterator[tupl
         new = end
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Adds ``place``, the number of each turn in its conversation from 0, whatever ``turn`` says.
+
+    A conversation may spread over many partitions; one row for each of them links the numbers.
+    """
+    checkpoint_root(turns.sparkSession)
+    order = ["conv_id", "turn", "role", "text"]
+    # The start of a text sorts like the text, and keeps the sampled bounds of the ranges small.
+    ranges = turns.repartitionByRange(*order[:3], F.substring("text", 1, 32)).sortWithinPartitions(*order)
+    # The bounds come from a sample, so the numbers are stored once.
+    rows = ranges.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")).checkpoint()
+    earlier = Window.partitionBy("c").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        rows.groupBy(F.col("conv_id").alias("c"), F.col("part").alias("p"))
+        .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n_part"))
+        .select("c", "p", (F.coalesce(F.sum("n_part").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    )
+    same = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p"))
+    return rows.join(parts, same).select(*turns.columns, (F.col("at") + F.col("shift")).alias("place"))
+
+
 def format_conversations(
     turns: DataFrame, tokenizer: str, budget: int = 1024, history: int = 256, section_turns: int = SECTION_TURNS
 ) -> DataFrame:
@@ -97,24 +120,44 @@ def format_conversations(
     ``n_repeated`` turns at the start of a window were shown before (or are the
     system turn again). Columns other than the four are ignored.
 
-    A conversation of more than ``section_turns`` turns is cut by turn number into
-    sections that are formatted in parallel, each with the system turn and with
-    history of its own, so that no conversation is one task's work.
+    A conversation of more than ``section_turns`` turns is cut after every so many
+    into sections that are formatted in parallel, so that no conversation is one
+    task's work. Each has the system turn and the last turns of the section before
+    as history.
     """
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(-(2**62))).cast("long").alias("section"),
     )
-    opening = rows.groupBy(F.col("conv_id").alias("c")).agg(F.min(F.struct("section", "turn", "role", "text")).alias("o"))
-    opening = opening.where(F.col("o.role") == "system").select("c", F.col("o.section").alias("s"), F.col("o.text").alias("system"))
+    whole = (
+        rows.groupBy(F.col("conv_id").alias("c"))
+        .agg(F.min(F.struct("turn", "role", "text")).alias("o"), F.count(F.lit(1)).alias("n"))
+        .select("c", "n", F.when(F.col("o.role") == "system", F.col("o.text")).alias("system"))
+        .where(F.col("n") > section_turns)
+    )
+    same = F.col("conv_id").eqNullSafe(F.col("c"))
+    short = rows.join(whole, same, "left_anti").select(
+        "conv_id", F.lit(0).cast("long").alias("section"), "turn", "role", "text", F.lit(None).cast("string").alias("system"),
+        F.lit(False).alias("shown"), F.lit(0).cast("long").alias("place"),
+    )
+    own = F.floor(F.col("place") / section_turns)
+    # A turn has a token at least, so no more turns than this can be history.
+    repeated = (F.col("place") % section_turns >= section_turns - history) & ((own + 1) * section_turns < F.col("n"))
+    repeated &= (F.col("place") > 0) | F.col("system").isNull()
+    long = (
+        _numbered(rows.join(whole, same).drop("c"))
+        .select("*", own.alias("own"), F.explode(F.when(repeated, F.array(own, own + 1)).otherwise(F.array(own))).alias("section"))
+        .select(
+            "conv_id", "section", "turn", "role", "text", F.when(F.col("section") > 0, F.col("system")).alias("system"),
+            (F.col("section") > F.col("own")).alias("shown"), "place",
+        )
+    )
     ready = (
-        rows.join(opening, F.col("conv_id").eqNullSafe(F.col("c")), "left")
-        .select("conv_id", "section", "turn", "role", "text", F.when(F.col("section") != F.col("s"), F.col("system")).alias("system"))
+        short.unionByName(long)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "section", "place", "turn", "role", "text")
     )
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -126,14 +169,16 @@ def format_conversations(
         for (conv, section), group in groupby(rows_of(batches), key=lambda r: r[:2]):
             told = list(group)
             turns_ = [(r[3], r[4]) for r in told]
-            system = [("system", told[0][5])] if told[0][5] is not None else turns_[:1] if turns_[0][0] == "system" else []
+            opening = turns_[:1] if section == 0 and turns_[0][0] == "system" else []
+            system = [("system", told[0][5])] if told[0][5] is not None else opening
             repeated_system = told[0][5] is not None
             rest = turns_ if repeated_system else turns_[len(system) :]
             marked = [format_turn(*t) for t in rest]
             head = "".join(format_turn(*t)[0] for t in system)
             sizes = [len(e.ids) for e in count.encode_batch([head, *[m[0] for m in marked]], add_special_tokens=False)]
             room = max(1, budget - sizes[0])
-            spans = list(choose_spans(np.array(sizes[1:], dtype=np.int64), room, min(history, room // 2))) or [(0, 0, 0)]
+            shown_before = sum(r[6] for r in told)
+            spans = list(choose_spans(np.array(sizes[1:], dtype=np.int64), room, min(history, room // 2), shown_before)) or [(0, 0, 0)]
             out = []
             for k, (first, new, end) in enumerate(spans):
                 text, starts, ends = [head], [], []

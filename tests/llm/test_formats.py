@@ -59,6 +59,29 @@ def test_each_assistant_text_is_learned_once(spark):
     assert len(windows) > 5
 
 
+def test_history_goes_by_place_and_crosses_sections(spark):
+    said = [(conv, t * step, "system" if t == 16 else ("user", "assistant")[t % 2], f"turn {t}") for conv, step in ((1, 1), (2, 10_000), (None, 7)) for t in range(40)]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string").repartition(6)
+    found = chat.format_conversations(turns, TOKENIZER, budget=100, history=30, section_turns=16).collect()
+    texts = {}
+    for w in sorted(found, key=lambda w: (w["section"], w["window"])):
+        texts.setdefault(w["conv_id"], []).append((w["section"], w["n_repeated"], w["text"]))
+    assert texts[1] == texts[2] == texts[None]
+    assert {section for section, _, _ in texts[1]} == {0, 1, 2}
+    assert [repeated > 0 for _, repeated, _ in texts[1]] == [False] + [True] * (len(texts[1]) - 1)
+    told, new = [(r[2], r[3]) for r in said[:40]], 0
+    for _, repeated, text in texts[1]:
+        shown = chat.parse_turns(text)
+        assert shown == told[new - repeated : new - repeated + len(shown)]
+        new += len(shown) - repeated
+    assert new == 40
+
+
+def test_no_conversations_give_no_windows(spark):
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(none, TOKENIZER).count() == 0
+
+
 def test_pieces_hold_the_tokenizers_own_ids(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     placed = packing.pack_pieces(packing.token_pieces(docs, TOKENIZER, with_ids=True))

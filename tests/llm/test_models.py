@@ -81,6 +81,19 @@ def test_attention_gradients_match_differences():
         weight[at] += 1e-5
 
 
+def test_fast_scores_are_those_of_the_trained_network(monkeypatch):
+    rng = np.random.default_rng(6)
+    model = attention.train_attention([rng.integers(0, 90, 70) for _ in range(6)], steps=30).prepared()
+    ids, targets = rng.integers(0, 90, (2, 5, attention.STRIP))
+    opens = np.array([True, False, False, True, False])
+    logits = model._forward(ids, opens)[-1].astype(np.float64)
+    chosen = np.take_along_axis(logits, model.class_of[targets][:, :, None], axis=2)[:, :, 0]
+    expected = chosen - np.log(np.exp(logits).sum(axis=2)) + model.share[targets]
+    assert np.abs(model.log_probabilities(ids, opens, targets) - expected).max() < 0.2  # its exponential is a stand-in
+    monkeypatch.setattr(attention, "_raised", np.exp)
+    assert np.allclose(model.log_probabilities(ids, opens, targets), expected, atol=1e-3)
+
+
 def test_the_32_most_frequent_ids_have_classes_of_their_own():
     text = np.concatenate([np.full(100 - i, i) for i in range(60)])
     classes = attention.train_attention([text, np.arange(60, 400)], steps=1).class_of
