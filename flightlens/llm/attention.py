@@ -34,6 +34,17 @@ def spread_out(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 _CAUSAL = np.where(np.tri(STRIP, dtype=bool), 0, -1e9).astype(np.float32)
 _AGE = STRIP + np.arange(STRIP)[:, None] - np.arange(2 * STRIP)[None]  # how far back each key lies
+_REACH = np.clip(_AGE, 0, 2 * STRIP - 1)
+
+
+def _exp(x: np.ndarray) -> np.ndarray:
+    """In place, of values cut to what 32 bits can hold and add up."""
+    return np.exp(np.clip(x, -80, 80, out=x), out=x)
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
 
 
 def _raised(x: np.ndarray) -> np.ndarray:
@@ -55,18 +66,25 @@ class AttentionModel:
     def _forward(self, ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
         """``ids (strips, STRIP)`` to class scores; each strip attends to itself and the one before."""
         w = self.weights
-        x = w["embed"][ids]
-        q, k, v = (x @ w[name] for name in ("query", "key", "value"))
-        earlier = lambda a: np.concatenate([np.concatenate([np.zeros_like(a[:1]), a[:-1]]), a], axis=1)
-        k, v = earlier(k), earlier(v)
-        scores = q @ k.transpose(0, 2, 1)
-        scores += w["age"][np.clip(_AGE, 0, 2 * STRIP - 1)]
-        scores[:, :, STRIP:] += _CAUSAL
-        scores[opens, :, :STRIP] = -1e9
-        np.exp(scores - scores.max(axis=2, keepdims=True), out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
-        seen = scores @ v
-        return x, q, k, v, scores, seen, x @ w["self"] + seen @ w["out"] + w["bias"]
+        x = np.take(w["embed"], ids.ravel(), axis=0)
+        known = np.zeros((len(ids) + 1, STRIP, 3 * WIDTH), x.dtype)
+        np.matmul(x, self._inner(), out=known[1:].reshape(-1, 3 * WIDTH))
+        two_strips = (len(ids), 2 * STRIP, 3 * WIDTH)
+        earlier = np.lib.stride_tricks.as_strided(known, two_strips, known.strides, writeable=False)
+        q, k, v = known[1:, :, :WIDTH], earlier[:, :, WIDTH : 2 * WIDTH], earlier[:, :, 2 * WIDTH :]
+        scores = np.matmul(q, k.transpose(0, 2, 1))
+        scores += w["age"][_REACH]
+        scores = _exp(scores)
+        scores[:, :, STRIP:] *= _CAUSAL == 0
+        scores[opens, :, :STRIP] = 0
+        scores /= _row_sums(scores)
+        seen = np.matmul(scores, v)
+        logits = np.hstack([x, seen.reshape(-1, WIDTH)]) @ np.vstack([w["self"], w["out"]])
+        logits += w["bias"]
+        return x, q, k, v, scores, seen, logits.reshape(*ids.shape, CLASSES)
+
+    def _inner(self) -> np.ndarray:
+        return np.hstack([self.weights[name] for name in ("query", "key", "value")])
 
     def prepared(self) -> AttentionModel:
         """With what depends on one id alone worked out per id, for scoring."""
@@ -74,7 +92,7 @@ class AttentionModel:
         self.by_id = np.concatenate([w["embed"] @ w["query"], w["embed"] @ w["key"], w["embed"] @ w["value"], np.ones((IDS, 1))], axis=1)
         self.by_id = self.by_id.astype(np.float32)
         self.next_class = (w["embed"] @ w["self"] + w["bias"]).astype(np.float32)
-        self.reach = w["age"][np.clip(_AGE, 0, 2 * STRIP - 1)].astype(np.float32)
+        self.reach = w["age"][_REACH].astype(np.float32)
         self.reach[:, STRIP:] += _CAUSAL
         return self
 
@@ -98,27 +116,39 @@ class AttentionModel:
 
     def gradients(self, ids: np.ndarray, opens: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log-likelihood of the real targets."""
+        g = self.sparse_gradients(ids, opens, targets, real)
+        used, rows = g["embed"]
+        g["embed"] = np.zeros_like(self.weights["embed"])
+        g["embed"][used] = rows
+        return g
+
+    def sparse_gradients(self, ids: np.ndarray, opens: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict:
+        """The same, with ``embed`` as the distinct ids and a row for each: all other rows are 0."""
         w = self.weights
         x, q, k, v, a, seen, logits = self._forward(ids, opens)
-        p = np.exp(logits - logits.max(axis=2, keepdims=True))
-        d = -p / p.sum(axis=2, keepdims=True)
-        i, j = np.indices(targets.shape)
-        d[i, j, self.class_of[targets]] += 1
-        d *= (real / max(1, real.sum()))[:, :, None]
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        g = {"self": flat(x).T @ flat(d), "out": flat(seen).T @ flat(d), "bias": d.sum(axis=(0, 1))}
-        d_seen = d @ w["out"].T
-        d_a = d_seen @ v.transpose(0, 2, 1)
-        d_s = a * (d_a - (a * d_a).sum(axis=2, keepdims=True))
-        g["age"] = np.bincount(np.clip(_AGE, 0, 2 * STRIP - 1).ravel(), d_s.sum(axis=0).ravel(), 2 * STRIP)
-        both = lambda m: m[:, STRIP:] + np.concatenate([m[1:, :STRIP], np.zeros_like(m[:1, :STRIP])])
-        d_q, d_k, d_v = d_s @ k, both(d_s.transpose(0, 2, 1) @ q), both(a.transpose(0, 2, 1) @ d_seen)
+        d = _exp(logits.reshape(-1, CLASSES))
+        d *= -(real.ravel() / max(1, real.sum())).astype(d.dtype)[:, None] / _row_sums(d)
+        d[np.arange(len(d)), self.class_of[targets.ravel()]] += real.ravel() / max(1, real.sum())
+        direct, out = np.vsplit(np.hstack([x, seen.reshape(-1, WIDTH)]).T @ d, 2)
+        g = {"self": direct, "out": out, "bias": np.ones(len(d), d.dtype) @ d}
+        d_seen = (d @ w["out"].T).reshape(seen.shape)
+        d_s = np.matmul(d_seen, v.transpose(0, 2, 1))
+        d_s -= np.einsum("sij,sij->si", a, d_s)[:, :, None]
+        d_s *= a
+        g["age"] = np.bincount(_REACH.ravel(), d_s.sum(axis=0).ravel(), 2 * STRIP)
+        d_known = np.empty((*ids.shape, 3 * WIDTH), d.dtype)
+        d_known[:, :, :WIDTH] = np.matmul(d_s, k)
+        for first, part in ((WIDTH, np.matmul(d_s.transpose(0, 2, 1), q)), (2 * WIDTH, np.matmul(a.transpose(0, 2, 1), d_seen))):
+            d_known[:, :, first : first + WIDTH] = part[:, STRIP:]
+            d_known[:-1, :, first : first + WIDTH] += part[1:, :STRIP]
+        d_known = d_known.reshape(-1, 3 * WIDTH)
+        g |= zip(("query", "key", "value"), np.hsplit(x.T @ d_known, 3))
         d_x = d @ w["self"].T
-        for name, part in (("query", d_q), ("key", d_k), ("value", d_v)):
-            g[name] = flat(x).T @ flat(part)
-            d_x = d_x + part @ w[name].T
-        g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], ids.ravel(), flat(d_x))
+        d_x += d_known @ self._inner().T
+        order = np.argsort(ids.ravel().astype(np.uint16), kind="stable")
+        in_order = ids.ravel()[order]
+        firsts = np.flatnonzero(np.r_[True, in_order[1:] != in_order[:-1]])
+        g["embed"] = in_order[firsts], np.add.reduceat(np.take(d_x, order, axis=0), firsts, axis=0)
         return g
 
 
@@ -162,11 +192,12 @@ def in_strips(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return ids.reshape(n, STRIP), opens, targets.reshape(n, STRIP), real.reshape(n, STRIP)
 
 
-def ascend(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], slopes: dict[str, np.ndarray], rate: float) -> None:
-    """One adaptive gradient step, in place."""
+def ascend(weights: dict[str, np.ndarray], squares: dict[str, np.ndarray], slopes: dict, rate: float) -> None:
+    """One adaptive gradient step, in place; a slope may be given as row numbers and their rows."""
     for name, g in slopes.items():
-        squares[name] += g.astype(np.float32) ** 2
-        weights[name] += (rate * g / np.sqrt(squares[name])).astype(np.float32)
+        at, g = g if isinstance(g, tuple) else (slice(None), g)
+        squares[name][at] += g.astype(np.float32) ** 2
+        weights[name][at] += (rate * g / np.sqrt(squares[name][at])).astype(np.float32)
 
 
 def train_attention(
@@ -203,5 +234,5 @@ def train_attention(
         run = slice(first, first + strips)
         open_run = opens[run].copy()
         open_run[0] = True
-        ascend(weights, squares, model.gradients(ids[run], open_run, targets[run], real[run]), 0.1 * (1 - step / steps) + 0.005)
+        ascend(weights, squares, model.sparse_gradients(ids[run], open_run, targets[run], real[run]), 0.1 * (1 - step / steps) + 0.005)
     return model

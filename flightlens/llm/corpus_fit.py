@@ -26,6 +26,8 @@ PARTS = 32
 PIECES = 16
 #: Partitions whose sums one task adds up at a time, which bounds its memory.
 ADDED_TOGETHER = 32
+#: Smaller files than this take longer to open than to read.
+FEWEST_IN_FILE = 64
 TEXTS_TOGETHER, STRIPS_TOGETHER = 256, 512
 
 
@@ -104,23 +106,31 @@ def corpus_slopes(stored: DataFrame, model: AttentionModel) -> dict[str, np.ndar
         for first in range(0, len(ids), STRIPS_TOGETHER):
             run = slice(first, first + STRIPS_TOGETHER)
             n = real[run].sum()
-            slopes = shared.value.gradients(ids[run], np.r_[True, opens[run][1:]], targets[run], real[run])
+            slopes = shared.value.sparse_gradients(ids[run], np.r_[True, opens[run][1:]], targets[run], real[run])
             total[0] += n
-            for name, a, b in zip(names, ends, ends[1:]):
-                total[a:b] += n * slopes[name].ravel()
+            for name, shape, a, b in zip(names, shapes, ends, ends[1:]):
+                at, g = slopes[name] if name == "embed" else (slice(None), slopes[name])
+                total[a:b].reshape(shape)[at] += n * g
 
     total = summed(stored, add, np.zeros(ends[-1], np.float32))
     shared.destroy()
     return {name: total[a:b].reshape(shape) / max(1, total[0]) for name, shape, a, b in zip(names, shapes, ends, ends[1:])}
 
 
-def fit_to_corpus(docs: DataFrame, tokenizer: str, sample: int) -> AttentionModel:
-    """The attention model of all texts in ``docs (doc_id, text)``; its weights start from ``sample`` of them."""
+def stored_parts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``encoded_texts`` and their ``part``, stored so that one part alone is work for every core."""
     spark = docs.sparkSession
     path = scratch_path(spark, "subwords")
     parts = encoded_texts(docs, tokenizer).withColumn("part", F.pmod("random", F.lit(PARTS)).cast("int"))
-    parts.hint("rebalance", "part").write.partitionBy("part").option("compression", "zstd").parquet(path)
-    stored = spark.read.schema("random long, ids binary, part int").parquet(path)
+    per_file = docs.count() // (PARTS * spark.sparkContext.defaultParallelism) + 1
+    files = parts.hint("rebalance", "part").write.partitionBy("part").option("maxRecordsPerFile", max(per_file, FEWEST_IN_FILE))
+    files.option("compression", "zstd").parquet(path)
+    return spark.read.schema("random long, ids binary, part int").parquet(path)
+
+
+def fit_to_corpus(docs: DataFrame, tokenizer: str, sample: int) -> AttentionModel:
+    """The attention model of all texts in ``docs (doc_id, text)``; its weights start from ``sample`` of them."""
+    stored = stored_parts(docs, tokenizer)
     counts, company = corpus_profile(stored)
     last = stored.select("random").orderBy("random").limit(sample).agg(F.max("random")).first()[0]
     chosen = stored.where(F.col("random") <= F.lit(last)).select("random", "ids").limit(sample).collect()

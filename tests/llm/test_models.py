@@ -132,3 +132,12 @@ def test_attention_learns_from_texts_outside_the_sample(spark):
     slopes, (ids, opens, targets, real) = corpus_fit.corpus_slopes(stored, model), attention.in_strips(texts)
     for name, expected in model.gradients(ids, opens, targets, real).items():
         assert np.allclose(slopes[name], expected, atol=1e-5)
+
+
+def test_one_part_of_the_texts_is_work_for_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus_fit, "FEWEST_IN_FILE", 1)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.col("id").cast("string")).alias("text"))
+    stored = corpus_fit.stored_parts(docs, TOKENIZER)
+    files = stored.withColumn("file", F.input_file_name()).groupBy("part").agg(F.count_distinct("file").alias("n"), F.count(F.lit(1)).alias("texts")).collect()
+    assert sum(r["texts"] for r in files) == 3000 and len(files) == corpus_fit.PARTS
+    assert all(r["n"] >= spark.sparkContext.defaultParallelism - 3 for r in files)
