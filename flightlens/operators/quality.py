@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.flags import flag_reading, trim_space
 from flightlens.functions.times import utc_date
 from flightlens.operators.names import plain_name
+from flightlens.operators.task_sizes import dealt_by_value
 from flightlens.sources.lines import split_fields
 
 LEG_KEY = ("FlightDate", "Airline", "Flight_Number", "Origin", "Dest", "CRSDepTime")
@@ -19,10 +20,11 @@ def dedup_rows(flights: DataFrame) -> DataFrame:
     """Distinct rows with ``copies``, the number of times each occurs.
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN; partial
-    aggregation removes copies inside each map task before the shuffle.
+    aggregation removes copies inside each map task before the shuffle. A large
+    table is dealt out first, which bounds the rows that a task holds.
     """
     cols = flights.columns
-    return flights.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
+    return dealt_by_value(flights).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
 def latest_legs(flights: DataFrame, key=LEG_KEY) -> DataFrame:
