@@ -19,6 +19,7 @@ from flightlens.functions.flags import flag_is_true
 from flightlens.functions.times import utc_date
 from flightlens.operators.jobs import FINAL_STATES, OBSERVATION_COLUMNS, distinct_observations, polling_sessions
 from flightlens.operators.reports import audit_states, latest_report_files, report_state, run_reports
+from flightlens.operators.task_sizes import dealt_by_value
 from flightlens.plans.merge import merge_pair_batch, merge_status_batch, null_safe_equal, rows_in_range
 from flightlens.plans.versioned import VersionedState, buckets_of, read_text
 from flightlens.sources.lines import line_triples
@@ -167,7 +168,7 @@ def flight_dedup_stream(flights: DataFrame, state_root: str, checkpoint: str, av
         named = batch_name(batch.sparkSession, checkpoint, epoch_id)
         if state.applied(named):
             return
-        fresh, stored = batch.distinct(), state.read("flights")
+        fresh, stored = dealt_by_value(batch).distinct(), state.read("flights")
         if stored is not None:
             near = rows_in_range(stored, batch, "ingested_at")
             fresh = fresh.join(near, null_safe_equal(fresh, near, batch.columns), "left_anti")
